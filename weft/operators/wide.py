@@ -89,16 +89,20 @@ def flatten(table: DataFrame, cells: Sequence[Cell], key: str = "row_key", key_a
                                                     for c in cells])
 
 
-def get_rows(flat: DataFrame, gets: DataFrame, cells: Sequence[str], key: str = "row_key") -> DataFrame:
-    """Point reads: per request (``get_no, row_key, columns``) the requested cells of that key.
+def get_rows(flat: DataFrame, gets: Sequence[tuple[int, str, Sequence[str]]], cells: Sequence[str],
+             key: str = "row_key") -> DataFrame:
+    """Point reads: per request ``(get_no, row_key, cells)`` the requested cells of that key.
 
-    Cells not requested are null; a key that does not exist gives no row. The requests
-    are a small list, so the table side is filtered by their keys before the join.
+    Cells not requested are null; a key that does not exist gives no row. The keys are
+    a literal list, so the filter reaches the table scan (or runs below the aggregation
+    that builds the table) before the join with the requests.
     """
-    keys = gets.select(F.col("row_key").alias(key)).distinct()
-    hits = flat.join(keys, key, "left_semi")
-    joined = gets.join(hits, gets["row_key"] == hits[key])
-    return joined.select("get_no", gets["row_key"], *[
+    spark = flat.sparkSession
+    requests = spark.createDataFrame([(n, k, list(c)) for n, k, c in gets],
+                                     "get_no int, get_key string, columns array<string>")
+    hits = flat.where(F.col(key).isin(sorted({k for _, k, _ in gets})))
+    joined = requests.join(hits, requests["get_key"] == hits[key])
+    return joined.select("get_no", F.col("get_key").alias(key), *[
         F.when(F.array_contains("columns", c), hits[c]).alias(c) for c in cells])
 
 

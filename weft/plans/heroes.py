@@ -104,8 +104,7 @@ HERO_GETS = [(1, "row1", ["hero", "power", "name", "xp", "color"]),
 
 def hero_row_gets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``get_no, row_key`` and the five cells: the requested ones of each read, others null."""
-    gets = spark.createDataFrame(HERO_GETS, "get_no int, row_key string, columns array<string>")
-    return wide.get_rows(_flat(spark, data_dir), gets, CELL_NAMES)
+    return wide.get_rows(_flat(spark, data_dir), HERO_GETS, CELL_NAMES)
 
 
 def hero_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
