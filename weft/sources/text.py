@@ -52,7 +52,7 @@ def read_key_counts(spark: SparkSession, path: str, key: str = "key",
     Only LF ends a line, so a key holding a carriage return survives the round trip.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = r"^(.*)\t(-?[0-9]+)$"
+    pattern = r"(?s)^(.*)\t(-?[0-9]+)\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(value))

@@ -42,18 +42,21 @@ def stream_refresh(requests: DataFrame, run: StreamRun, available_now: bool = Tr
               .select("channel_id", "w.received_at", "w.request_id", "w.graph"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        heads.write(batch, batch_id)
-        dist = hop_distances(parse_route_edges(batch))
-        distances.write(batch.select("channel_id", "request_id").join(dist, "request_id"), batch_id)
+        # Update mode emits every channel a batch touched; only changed heads need new distances.
+        known = heads.read(batch_id - 1).select("channel_id", "request_id")
+        changed = batch.join(known, ["channel_id", "request_id"], "left_anti")
+        heads.write(changed, batch_id)
+        dist = hop_distances(parse_route_edges(changed))
+        distances.write(changed.select("channel_id", "request_id").join(dist, "request_id"), batch_id)
 
     return run_update_stream(latest, run, sink, available_now), heads, distances
 
 
 def current_distances(heads, distances) -> DataFrame:
     """The stored table: per channel, the distances of its latest graph only."""
-    best = heads.read().groupBy("channel_id").agg(F.max(F.struct("received_at", "request_id")).alias("w"))
-    current = best.select("channel_id", F.col("w.request_id").alias("request_id"))
-    return distances.read().join(current, ["channel_id", "request_id"], "left_semi").select(
+    best = heads.read().groupBy("channel_id").agg(F.max(F.struct("received_at", "request_id", "batch")).alias("w"))
+    current = best.select("channel_id", F.col("w.request_id").alias("request_id"), F.col("w.batch").alias("batch"))
+    return distances.read().join(current, ["channel_id", "request_id", "batch"], "left_semi").select(
         "channel_id", "request_id", "source", "destination", "distance")
 
 
