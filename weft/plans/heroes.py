@@ -174,6 +174,7 @@ def _cell(family: str, qualifier: str, column: str) -> str:
 
 
 HERO_LINE_PARSE_SQL = _PARSE
+HERO_LINE_REJECTS_SQL = f"SELECT line_no, text AS line FROM ({_SPLIT}) WHERE len(f) <> 6"
 HERO_FLAT_VIEW_SQL = f"SELECT row_key AS id, hero, power, name, xp, color FROM ({_TABLE})"
 HERO_ROW_GETS_SQL = (
     f"SELECT 1 AS get_no, row_key, hero, power, name, xp, color FROM ({_TABLE}) WHERE row_key = 'row1' "

@@ -175,6 +175,8 @@ _LEAGUE_RANK = (f"SELECT page, CAST(rank() OVER (ORDER BY in_degree) - 1 AS INTE
                 f"FROM ({_LEAGUE_DEGREE})")
 
 ADJACENCY_PARSE_SQL = _PARSED
+ADJACENCY_MALFORMED_SQL = (f"SELECT line FROM ({_CANDIDATES}) WHERE NOT (shape AND src IS NOT NULL "
+                           f"AND len(list_filter(dsts, lambda x: x IS NULL)) = 0)")
 LINK_EDGES_SQL = f"SELECT src, dst FROM ({_EDGES})"
 LINK_GRAPH_VERTICES_SQL = (f"SELECT src AS page FROM ({_PARSED}) UNION "
                            f"SELECT dst FROM ({_EDGES}) WHERE dst IS NOT NULL")

@@ -87,6 +87,8 @@ _FIRST = ("SELECT DISTINCT word, count1 FROM ngrams WHERE word IS NOT NULL AND c
 NGRAM_LOAD_SQL = ("SELECT word, count1, count2, count3 FROM ngrams WHERE word IS NOT NULL AND count1 IS NOT NULL "
                   "AND count2 IS NOT NULL AND count3 IS NOT NULL")
 NGRAM_TSV_ROUNDTRIP_SQL = NGRAM_LOAD_SQL
+NGRAM_LOAD_REJECTS_SQL = ("SELECT word, count1, count2, count3 FROM ngrams WHERE word IS NULL OR count1 IS NULL "
+                          "OR count2 IS NULL OR count3 IS NULL")
 NGRAM_ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS row_count FROM ngrams"
 NGRAM_WORD_MATCH_COUNT_SQL = "SELECT count(*)::BIGINT AS count FROM ngrams WHERE word = 'ATTRIBUTE'"
 NGRAM_WORD_FREQUENCY_SQL = "SELECT word, count(*)::BIGINT AS count FROM ngrams GROUP BY word"
