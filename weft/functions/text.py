@@ -16,6 +16,7 @@ WORD_DELIMITERS = TITLE_DELIMITERS + LINE_BREAKS
 
 # Characters U+0000 to U+0020 at either end of a piece (control characters and space).
 EDGE_CONTROL = "^[\\x{0}-\\x{20}]+|[\\x{0}-\\x{20}]+$"
+EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def char_class(chars: str) -> str:
@@ -24,8 +25,8 @@ def char_class(chars: str) -> str:
 
 
 def strip_edges(col: Column) -> Column:
-    """Remove U+0000 to U+0020 from both ends of a string."""
-    return F.regexp_replace(col, EDGE_CONTROL, "")
+    """Remove U+0000 to U+0020 from both ends of a string (a character trim, no regex)."""
+    return F.trim(col, F.lit(EDGE_CHARS))
 
 
 def word_tokens(text: Column, delimiters: str = WORD_DELIMITERS) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,17 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
     Breadth-first search from every source at once: round d joins the pairs first reached
     at distance d to the edges and keeps the pairs not reached before. The first round is
     the edges themselves, so a node's distance to itself is its shortest cycle. ``seeds``
-    (``key, source``) limits the sources. Each round's new pairs are checkpointed, which
-    keeps plans short and survives lost executors; the search stops when a round finds
-    nothing new, or after ``max_hops`` rounds when given.
+    (``key, source``) limits the sources. The search stops when a round finds nothing new,
+    or after ``max_hops`` rounds when given.
+
+    Each round is checkpointed to the shared checkpoint folder, so every round's plan is a
+    join of checkpointed data and a lost executor recomputes at most one round. The edges,
+    partitioned by the join key, stay cached for all rounds.
     """
     e = edges.select(key, "src", "dst").distinct()
     if seeds is not None:
         e = e.join(seeds.select(key).distinct(), key, "left_semi")
-    e = materialize(e.repartition(key, "src"))
+    e = e.repartition(key, "src").persist(StorageLevel.MEMORY_AND_DISK)
     if seeds is None:
         start = e.select(key, F.col("src").alias("source"), F.col("dst").alias("node"))
     else:
@@ -45,23 +49,25 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
     frontier = materialize(start.distinct().withColumn("distance", F.lit(1)))
     rounds = [frontier]
     distance = 1
-    while max_hops is None or distance < max_hops:
+    while not frontier.isEmpty() and (max_hops is None or distance < max_hops):
         step = (frontier.alias("f").join(e.alias("e"), (F.col(f"f.{key}") == F.col(f"e.{key}"))
                                          & (F.col("f.node") == F.col("e.src")))
-                .select(F.col(f"f.{key}").alias(key), "f.source", F.col("e.dst").alias("node")).distinct())
-        seen = rounds[0].select(key, "source", "node")
-        for earlier in rounds[1:]:
-            seen = seen.unionByName(earlier.select(key, "source", "node"))
-        fresh = step.join(seen, [key, "source", "node"], "left_anti")
+                .select(F.col(f"f.{key}").alias(key), "f.source", F.col("e.dst").alias("node")))
+        seen = _union([r.select(key, "source", "node") for r in rounds])
         distance += 1
-        frontier = materialize(fresh.withColumn("distance", F.lit(distance)))
-        if frontier.isEmpty():
-            break
+        frontier = materialize(step.join(seen, [key, "source", "node"], "left_anti").distinct()
+                               .withColumn("distance", F.lit(distance)))
         rounds.append(frontier)
-    result = rounds[0]
-    for later in rounds[1:]:
-        result = result.unionByName(later)
-    return result.select(key, "source", F.col("node").alias("destination"), F.col("distance").cast("int"))
+    e.unpersist()
+    return _union(rounds).select(key, "source", F.col("node").alias("destination"),
+                                 F.col("distance").cast("int"))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def latest_per_group(rows: DataFrame, by: str, order: Sequence[str], pick: str) -> DataFrame:
