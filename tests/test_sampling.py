@@ -5,7 +5,7 @@ from weft.plans import titles
 
 
 def java_next_ints(seed: int, n: int, bound: int) -> list[int]:
-    """Plain-Python reference of java.util.Random(seed).nextInt(bound), n times."""
+    """Plain-Python version of java.util.Random(seed).nextInt(bound), called n times."""
     mask = (1 << 48) - 1
     state = ((seed & ((1 << 64) - 1)) ^ 0x5DEECE66D) & mask
     out = []
@@ -32,7 +32,7 @@ def test_known_sample_vectors(spark, seed, first, last, total, distinct):
 
 @pytest.mark.parametrize("seed, n, bound", [(-42, 500, 1024), (123456789012, 300, 7), (8, 2000, 1 << 30),
                                             (3, 1000, (1 << 30) + 1)])
-def test_matches_reference_generator(spark, seed, n, bound):
+def test_matches_plain_python_generator(spark, seed, n, bound):
     got = [r.line_no for r in sample_indexes(spark, seed, n, bound).orderBy("draw").collect()]
     assert got == java_next_ints(seed, n, bound)
 
