@@ -18,6 +18,26 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 Families = Mapping[str, Sequence[str] | None]
 
 
+class ParsedRows(NamedTuple):
+    """Lines split into fields: ``rows`` with the expected field count, ``malformed`` the rest."""
+    rows: DataFrame
+    malformed: DataFrame
+
+
+def parse_keyed_lines(lines: DataFrame, columns: Sequence[str]) -> ParsedRows:
+    """Split ``line_no, line`` rows at every comma into ``columns``, verbatim.
+
+    One trailing carriage return is removed first and empty lines are skipped. Lines
+    without exactly ``len(columns)`` fields are set aside as ``line_no, line``.
+    """
+    text = F.regexp_replace("line", "\\r\\z", "")
+    base = lines.select("line_no", text.alias("text")).where(F.col("text") != "")
+    split = base.select("line_no", "text", F.split("text", ",", -1).alias("f"))
+    ok = F.size("f") == len(columns)
+    rows = split.where(ok).select("line_no", *[F.col("f")[i].alias(n) for i, n in enumerate(columns)])
+    return ParsedRows(rows, split.where(~ok).select("line_no", F.col("text").alias("line")))
+
+
 class Cell(NamedTuple):
     family: str
     qualifier: str

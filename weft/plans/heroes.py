@@ -8,8 +8,6 @@ with the greatest (put_ts, put_id) wins over the loaded value.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +28,12 @@ PUT_CELLS = [wide.Cell("personal", "hero", "hero"), wide.Cell("personal", "power
 CELL_NAMES = [c.column for c in HERO_CELLS]
 
 
-class ParsedLines(NamedTuple):
-    rows: DataFrame
-    malformed: DataFrame
-
-
-def parse_hero_lines(lines: DataFrame) -> ParsedLines:
+def parse_hero_lines(lines: DataFrame) -> wide.ParsedRows:
     """Split lines at every comma; lines of exactly six fields are rows, other non-empty lines are set aside.
 
     One trailing carriage return is removed first; fields are kept verbatim.
     """
-    text = F.regexp_replace("line", "\\r\\z", "")
-    base = lines.select("line_no", text.alias("text")).where(F.col("text") != "")
-    split = base.select("line_no", "text", F.split("text", ",", -1).alias("f"))
-    ok = F.size("f") == len(FIELDS)
-    rows = split.where(ok).select("line_no", *[F.col("f")[i].alias(n) for i, n in enumerate(FIELDS)])
-    return ParsedLines(rows, split.where(~ok).select("line_no", F.col("text").alias("line")))
+    return wide.parse_keyed_lines(lines, FIELDS)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

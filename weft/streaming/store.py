@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,25 +33,31 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_files:
 
 
 class BatchStore:
-    """Rows written per micro-batch under ``<root>/batch=<id>/``.
+    """Rows written per micro-batch under ``<root>/batch=<id>/attempt=<n>/``.
 
-    A replayed batch overwrites its own folder, so the store holds each batch once.
+    Every write goes to a new attempt folder, so nothing is ever overwritten. A batch
+    replayed after a restart gets a second, later attempt with the same rows; readers take
+    the latest attempt of each batch. An attempt that crashed before its commit has no
+    data files and contributes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.root}/batch=-1")
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.root}/batch=-1/attempt=0")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        attempt = time.time_ns()
+        path = f"{self.root}/batch={batch_id}/attempt={attempt}"
+        df.select(*self.schema.fieldNames()).write.mode("error").parquet(path)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """All stored rows with their ``batch`` number, optionally only batches up to ``up_to``."""
-        with_batch = StructType([*self.schema.fields, StructField("batch", LongType())])
-        rows = self.spark.read.schema(with_batch).parquet(self.root)
+        fields = [*self.schema.fields, StructField("batch", LongType()), StructField("attempt", LongType())]
+        rows = self.spark.read.schema(StructType(fields)).parquet(self.root).where(F.col("batch") >= 0)
         if up_to is not None:
             rows = rows.where(F.col("batch") <= up_to)
-        return rows.where(F.col("batch") >= 0)
+        latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(latest, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 class StreamRun:
