@@ -24,7 +24,7 @@ def parse_route_edges(requests: DataFrame, graph: str = "graph", key: str = "req
 
 
 def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame | None = None,
-                  max_hops: int | None = None) -> DataFrame:
+                  max_hops: int | None = None, rounds_per_job: int = 1) -> DataFrame:
     """``key, source, destination, distance``: fewest directed hops (at least one) per reachable pair.
 
     Breadth-first search from every source at once: round d joins the pairs first reached
@@ -33,9 +33,11 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
     (``key, source``) limits the sources. The search stops when a round finds nothing new,
     or after ``max_hops`` rounds when given.
 
-    Each round is checkpointed to the shared checkpoint folder, so every round's plan is a
-    join of checkpointed data and a lost executor recomputes at most one round. The edges,
-    partitioned by the join key, stay cached for all rounds.
+    ``rounds_per_job`` rounds are planned together and checkpointed to the shared
+    checkpoint folder as one chunk (one round by default: later rounds of a chunk repeat
+    the work of earlier ones). Each chunk's plan starts from checkpointed data, so plans
+    stay small and a lost executor recomputes at most one chunk. The edges, partitioned by the join key,
+    stay cached for all rounds.
     """
     e = edges.select(key, "src", "dst").distinct()
     if seeds is not None:
@@ -47,19 +49,28 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
         wanted = seeds.select(key, F.col("source").alias("src")).where(F.col("src").isNotNull()).distinct()
         start = e.join(wanted, [key, "src"]).select(key, F.col("src").alias("source"), F.col("dst").alias("node"))
     frontier = materialize(start.distinct().withColumn("distance", F.lit(1)))
-    rounds = [frontier]
+    chunks = [frontier]
     distance = 1
     while not frontier.isEmpty() and (max_hops is None or distance < max_hops):
-        step = (frontier.alias("f").join(e.alias("e"), (F.col(f"f.{key}") == F.col(f"e.{key}"))
-                                         & (F.col("f.node") == F.col("e.src")))
-                .select(F.col(f"f.{key}").alias(key), "f.source", F.col("e.dst").alias("node")))
-        seen = _union([r.select(key, "source", "node") for r in rounds])
-        distance += 1
-        frontier = materialize(step.join(seen, [key, "source", "node"], "left_anti").distinct()
-                               .withColumn("distance", F.lit(distance)))
-        rounds.append(frontier)
+        seen = _union([c.select(key, "source", "node") for c in chunks])
+        layers = []
+        layer = frontier
+        for _ in range(rounds_per_job):
+            if max_hops is not None and distance >= max_hops:
+                break
+            distance += 1
+            step = (layer.alias("f").join(e.alias("e"), (F.col(f"f.{key}") == F.col(f"e.{key}"))
+                                          & (F.col("f.node") == F.col("e.src")))
+                    .select(F.col(f"f.{key}").alias(key), "f.source", F.col("e.dst").alias("node")))
+            layer = (step.join(seen, [key, "source", "node"], "left_anti").distinct()
+                     .withColumn("distance", F.lit(distance)))
+            layers.append(layer)
+            seen = seen.unionByName(layer.select(key, "source", "node"))
+        chunk = materialize(_union(layers))
+        chunks.append(chunk)
+        frontier = chunk.where(F.col("distance") == distance)
     e.unpersist()
-    return _union(rounds).select(key, "source", F.col("node").alias("destination"),
+    return _union(chunks).select(key, "source", F.col("node").alias("destination"),
                                  F.col("distance").cast("int"))
 
 

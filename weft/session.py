@@ -53,11 +53,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 
-    The rows are kept on local disk while the checkpoint is written, so the plan runs once
+    The rows are cached while the checkpoint is written, so the plan runs once
     rather than once for the count and again for the checkpoint files.
     """
     checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kept.checkpoint(eager=True)
     finally:

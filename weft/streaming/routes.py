@@ -71,9 +71,10 @@ def route_distance_refresh_streaming(spark: SparkSession, data_dir: str, run_dir
 def stream_lookup(requests: DataFrame, asks: DataFrame, run: StreamRun, available_now: bool = True):
     """Answer asks against graphs, both streamed in any order.
 
-    Every micro-batch stores its new requests and asks, then re-answers all stored asks of
-    the channels it touched, so an answer is corrected when an earlier-timed graph
-    arrives late. The latest answer per ask wins.
+    Every micro-batch stores its new requests and asks, then answers its new asks and
+    re-answers the stored asks that a newly arrived graph can change (those at or after
+    the graph's time in its channel), so an answer is corrected when an earlier-timed
+    graph arrives late. The latest answer per ask wins.
     """
     spark = requests.sparkSession
     req_store = run.store(spark, "requests", REQUEST_SCHEMA)
@@ -88,14 +89,22 @@ def stream_lookup(requests: DataFrame, asks: DataFrame, run: StreamRun, availabl
                     "ask_id", "source", "destination"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        req_store.write(batch.where("kind = 0").select("request_id", "channel_id", F.col("ts").alias("received_at"),
-                                                       "graph"), batch_id)
-        ask_store.write(batch.where("kind = 1").select("ask_id", "channel_id", F.col("ts").alias("asked_at"),
-                                                       "source", "destination"), batch_id)
-        touched = batch.select("channel_id").distinct()
-        reqs = req_store.read(batch_id).join(touched, "channel_id", "left_semi").drop("batch")
-        asked = ask_store.read(batch_id).join(touched, "channel_id", "left_semi").drop("batch")
-        answers.write(answer_asks(reqs, asked), batch_id)
+        new_requests = batch.where("kind = 0").select("request_id", "channel_id", F.col("ts").alias("received_at"),
+                                                      "graph")
+        new_asks = batch.where("kind = 1").select("ask_id", "channel_id", F.col("ts").alias("asked_at"),
+                                                  "source", "destination")
+        req_store.write(new_requests, batch_id)
+        ask_store.write(new_asks, batch_id)
+        # An answer changes only for a new ask, or for a stored ask at or after the earliest
+        # new graph of its channel; only those asks are answered again.
+        earliest = new_requests.where(F.col("graph").isNotNull()).groupBy("channel_id").agg(
+            F.min("received_at").alias("since"))
+        stored = ask_store.read(batch_id).drop("batch")
+        redo = (stored.join(earliest, "channel_id").where(F.col("asked_at") >= F.col("since")).drop("since")
+                .unionByName(new_asks))
+        channels = redo.select("channel_id").distinct()
+        reqs = req_store.read(batch_id).drop("batch").join(channels, "channel_id", "left_semi")
+        answers.write(answer_asks(reqs, redo), batch_id)
 
     return run_update_stream(tagged, run, sink, available_now, mode="append"), answers
 
