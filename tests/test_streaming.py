@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
@@ -14,7 +15,7 @@ from weft.plans import titles
 
 def split_into_files(df, folder, parts, order):
     """Write ``df`` as ``parts`` files under ``folder``, in ``order``, one write per file."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
 

@@ -90,10 +90,25 @@ def one_stop_connections(flights: DataFrame, origin: str | None = "SFO", destina
         F.col("a.departure_delay").alias("origin_departure_delay"),
         F.col("a.arrival_delay").alias("stopover_arrival_delay"),
         F.col("b.departure_delay").alias("stop_over_departure_delay"),
-        F.col("b.arrival_delay").alias("destination_arrival_delay"))
+        F.col("b.arrival_delay").alias("destination_arrival_delay"),
+        layover.alias("layover_minutes"))
+
+
+CONNECTION_KEYS = ["airline", "origin_airport", "stopover_airport", "destination_airport"]
+CONNECTION_COLUMNS = CONNECTION_KEYS + ["origin_departure_delay", "stopover_arrival_delay",
+                                        "stop_over_departure_delay", "destination_arrival_delay"]
 
 
 def connection_counts(connections: DataFrame) -> DataFrame:
     """``airline, origin_airport, stopover_airport, destination_airport, connections``."""
-    keys = ["airline", "origin_airport", "stopover_airport", "destination_airport"]
-    return connections.groupBy(*keys).agg(F.count(F.lit(1)).alias("connections"))
+    return connections.groupBy(*CONNECTION_KEYS).agg(F.count(F.lit(1)).alias("connections"))
+
+
+def connection_delays(connections: DataFrame) -> DataFrame:
+    """Per connection route: ``connections``, ``avg_layover`` minutes and ``late_departure_share``,
+    the share of connections whose second leg left after its scheduled time."""
+    late = F.when(F.col("stop_over_departure_delay") > 0, 1).otherwise(0)
+    return connections.groupBy(*CONNECTION_KEYS).agg(
+        F.count(F.lit(1)).alias("connections"),
+        F.avg("layover_minutes").alias("avg_layover"),
+        F.avg(late).alias("late_departure_share"))

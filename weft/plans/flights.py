@@ -38,12 +38,13 @@ def flight_actual_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sfo_jfk_one_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """SFO to JFK connections with a 60 to 180 minute layover, by the report's formula (month ignored)."""
-    return fl.one_stop_connections(_flights(spark, data_dir), "SFO", "JFK")
+    return fl.one_stop_connections(_flights(spark, data_dir), "SFO", "JFK").select(*fl.CONNECTION_COLUMNS)
 
 
 def sfo_jfk_one_stop_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """SFO to JFK connections with legs in the same month and the time-zone shift normalised."""
-    return fl.one_stop_connections(_flights(spark, data_dir), "SFO", "JFK", same_month=True, normalize_shift=True)
+    return fl.one_stop_connections(_flights(spark, data_dir), "SFO", "JFK", same_month=True,
+                                   normalize_shift=True).select(*fl.CONNECTION_COLUMNS)
 
 
 def one_stop_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,14 @@ def one_stop_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.connection_counts(pairs)
 
 
+def one_stop_connection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connection route by the corrected rule: connections, average layover and the share
+    of connections whose second leg departed late."""
+    pairs = fl.one_stop_connections(_flights(spark, data_dir), None, None, same_month=True,
+                                    normalize_shift=True, distinct_ends=True)
+    return fl.connection_delays(pairs)
+
+
 # DuckDB statements over the view ``flights``.
 def _times(normalize: bool) -> str:
     m = "((scheduled_departure // 100) * 60 + scheduled_departure % 100)"
@@ -63,11 +72,12 @@ def _times(normalize: bool) -> str:
     return f"SELECT *, {dep} AS dep, {dep} + elapsed_time + ({shift}) AS arr FROM flights WHERE cancelled = 0"
 
 
-def _pairs(normalize: bool, same_month: bool, ends: str, extra: str = "") -> str:
+def _pairs(normalize: bool, same_month: bool, ends: str, extra: str = "", layover: bool = False) -> str:
     month = "AND a.month = b.month" if same_month else ""
+    wait = ", b.dep - a.arr AS layover_minutes" if layover else ""
     return (f"SELECT a.airline, a.origin_airport, a.destination_airport AS stopover_airport, b.destination_airport, "
             f"a.departure_delay AS origin_departure_delay, a.arrival_delay AS stopover_arrival_delay, "
-            f"b.departure_delay AS stop_over_departure_delay, b.arrival_delay AS destination_arrival_delay "
+            f"b.departure_delay AS stop_over_departure_delay, b.arrival_delay AS destination_arrival_delay{wait} "
             f"FROM ({_times(normalize)}) a JOIN ({_times(normalize)}) b ON a.airline = b.airline "
             f"AND a.destination_airport = b.origin_airport {month} AND b.dep - a.arr BETWEEN 60 AND 180 "
             f"{ends} {extra}")
@@ -85,3 +95,9 @@ ONE_STOP_CONNECTION_COUNTS_SQL = (
     f"SELECT airline, origin_airport, stopover_airport, destination_airport, count(*)::BIGINT AS connections "
     f"FROM ({_pairs(True, True, 'AND a.origin_airport <> b.destination_airport')}) "
     f"GROUP BY airline, origin_airport, stopover_airport, destination_airport")
+ONE_STOP_CONNECTION_DELAYS_SQL = (
+    f"SELECT airline, origin_airport, stopover_airport, destination_airport, count(*)::BIGINT AS connections, "
+    f"avg(layover_minutes)::DOUBLE AS avg_layover, "
+    f"avg(CASE WHEN stop_over_departure_delay > 0 THEN 1 ELSE 0 END)::DOUBLE AS late_departure_share "
+    f"FROM ({_pairs(True, True, 'AND a.origin_airport <> b.destination_airport', layover=True)}) "
+    f"GROUP BY airline, origin_airport, stopover_airport, destination_airport")
