@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TITLE_DELIMITERS = " \t,;.?!-:@[](){}_*/"
 # Line breaks also split, since a text value may span lines.
 LINE_BREAKS = "\r\n"
-# The script setting: punctuation only, so spaces and tabs stay inside words.
+# Punctuation only, so spaces and tabs stay inside words.
 PUNCTUATION_DELIMITERS = ",;.?!-:@[](){}_*/"
 # Default token delimiters: the title delimiters plus line breaks.
 WORD_DELIMITERS = TITLE_DELIMITERS + LINE_BREAKS

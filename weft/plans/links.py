@@ -90,7 +90,7 @@ def orphan_pages_sole_self_link(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def orphan_pages_text_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``position, page``: the script's orphans ordered by page id compared as text, written in order."""
+    """``position, page``: orphans under the sole-self-link rule, ordered by page id compared as text, written in order."""
     orphans = graph.orphan_pages(*_graph(spark, data_dir), self_links="ignore_if_sole")
     ordered = with_position(orphans, [F.col("page").cast("string")])
     write_key_values(ordered.orderBy("position"), _out(spark, out_dir, "orphan_pages_text_order"), "page")

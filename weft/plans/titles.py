@@ -64,7 +64,7 @@ def title_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def title_word_counts_punct_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``word, count`` with the script setting: only punctuation splits and pieces stay untrimmed."""
+    """``word, count`` when only punctuation splits, so pieces keep their spaces and are not trimmed."""
     return word_count(kept_pieces(spark, data_dir))
 
 
@@ -91,7 +91,7 @@ def top_title_words_ascending_ties(spark: SparkSession, data_dir: str, k: int =
 
 def top_title_words_punct_split(spark: SparkSession, data_dir: str, k: int = 10,
                                 out_dir: str | None = None) -> DataFrame:
-    """``position, word, count``: the script's top k pieces, listed by word."""
+    """``position, word, count``: the k most frequent punctuation-split pieces, listed by word."""
     path = _out(spark, out_dir, "top_title_words_punct_split")
     top = top_words(word_count(kept_pieces(spark, data_dir)), k, "asc")
     write_key_values(top, path, "word", "count")
@@ -126,7 +126,7 @@ def top_title_statistics_floored(spark: SparkSession, data_dir: str, k: int = 10
 
 def top_title_statistics_punct_split(spark: SparkSession, data_dir: str, k: int = 10,
                                      out_dir: str | None = None) -> DataFrame:
-    """Statistics of the script's top-k piece counts."""
+    """Statistics of the k largest punctuation-split piece counts."""
     top = top_words(word_count(kept_pieces(spark, data_dir)), k, "asc")
     return _statistics_chain(spark, top, out_dir, "top_title_statistics_punct_split", "exact")
 
