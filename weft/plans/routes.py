@@ -31,7 +31,7 @@ def route_edge_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_request_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """``request_id, source, destination, distance`` for every reachable ordered pair of each graph."""
-    return rt.hop_distances(rt.parse_route_edges(_requests(spark, data_dir)))
+    return rt.route_hop_distances(_requests(spark, data_dir))
 
 
 def latest_graphs(requests: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def refresh_distances(requests: DataFrame) -> DataFrame:
     """``channel_id, request_id, source, destination, distance`` of each channel's latest graph."""
     latest = latest_graphs(requests)
     current = requests.join(latest, ["channel_id", "request_id"], "left_semi")
-    distances = rt.hop_distances(rt.parse_route_edges(current))
+    distances = rt.route_hop_distances(current)
     return latest.join(distances, "request_id").select(
         "channel_id", "request_id", "source", "destination", "distance")
 
@@ -61,6 +61,7 @@ def answer_asks(requests: DataFrame, asks: DataFrame) -> DataFrame:
 
     The graph of an ask is its channel's latest non-null graph received at or before the
     ask. The search starts only from the asked sources of the graphs that are asked about.
+    Small graphs are searched within their row, large ones by distributed joins.
     """
     unique = asks.dropDuplicates(["ask_id"])
     present = requests.where(F.col("graph").isNotNull())
@@ -70,7 +71,7 @@ def answer_asks(requests: DataFrame, asks: DataFrame) -> DataFrame:
     seeds = resolved.where(F.col("request_id").isNotNull() & F.col("source").isNotNull()).select(
         "request_id", "source").distinct()
     graphs = present.join(seeds.select("request_id").distinct(), "request_id", "left_semi")
-    distances = rt.hop_distances(rt.parse_route_edges(graphs), seeds=seeds)
+    distances = rt.route_hop_distances(graphs, seeds=seeds)
     answered = resolved.join(distances, ["request_id", "source", "destination"], "left")
     return answered.select("ask_id", "channel_id", "source", "destination", "request_id", "distance")
 

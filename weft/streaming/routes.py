@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from weft.operators.routes import hop_distances, parse_route_edges
+from weft.operators.routes import route_hop_distances
 from weft.plans.routes import answer_asks
 from weft.streaming.store import StreamRun, run_update_stream, stream_table
 
@@ -46,7 +46,7 @@ def stream_refresh(requests: DataFrame, run: StreamRun, available_now: bool = Tr
         known = heads.read(batch_id - 1).select("channel_id", "request_id")
         changed = batch.join(known, ["channel_id", "request_id"], "left_anti")
         heads.write(changed, batch_id)
-        dist = hop_distances(parse_route_edges(changed))
+        dist = route_hop_distances(changed)
         distances.write(changed.select("channel_id", "request_id").join(dist, "request_id"), batch_id)
 
     return run_update_stream(latest, run, sink, available_now), heads, distances
