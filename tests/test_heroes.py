@@ -81,3 +81,10 @@ def test_table_load_writes_tables(spark, sf001, tmp_out):
     assert loaded.count() == heroes.hero_flat_view(spark, sf001).count()
     assert spark.read.parquet(f"{tmp_out}/food").count() == 0
     assert [f.name for f in spark.read.parquet(f"{tmp_out}/food").schema] == ["row_key", "nutrition", "taste"]
+
+
+def test_line_parse_writes_rejects(spark, sf001, tmp_out):
+    rows = heroes.hero_line_parse(spark, sf001, rejects_dir=f"{tmp_out}/rejects")
+    rejects = spark.read.parquet(f"{tmp_out}/rejects")
+    assert rejects.columns == ["line_no", "line"] and rejects.count() > 0
+    assert rows.join(rejects, "line_no").count() == 0

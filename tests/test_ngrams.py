@@ -49,3 +49,10 @@ SQL_PLANS = [n[:-4].lower() for n in dir(ngrams) if n.endswith("_SQL") and not n
 @pytest.mark.parametrize("name", SQL_PLANS)
 def test_plans_match_sql(spark, sf001, duck001, name):
     assert_matches_sql(getattr(ngrams, name)(spark, sf001), duck001, getattr(ngrams, name.upper() + "_SQL"))
+
+
+def test_load_writes_rows_aside(spark, sf001, tmp_out):
+    loaded = ngrams.ngram_load(spark, sf001, rejects_dir=f"{tmp_out}/aside")
+    aside = spark.read.parquet(f"{tmp_out}/aside")
+    assert loaded.count() + aside.count() == ngrams.ngram_row_count(spark, sf001).first()[0]
+    assert aside.dropna().count() == 0

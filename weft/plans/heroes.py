@@ -57,9 +57,15 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.flatten(heroes_table(spark, data_dir), HERO_CELLS)
 
 
-def hero_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_no, row_key, hero, power, name, xp, color`` for every six-field line."""
-    return parse_hero_lines(_lines(spark, data_dir)).rows
+def hero_line_parse(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """``line_no, row_key, hero, power, name, xp, color`` for every six-field line.
+
+    Lines with another field count are written aside as ``line_no, line`` to ``rejects_dir``,
+    or to a fresh folder under the checkpoint folder.
+    """
+    parsed = parse_hero_lines(_lines(spark, data_dir))
+    parsed.malformed.write.mode("error").parquet(rejects_dir or scratch_path(spark, "hero-lines-rejected"))
+    return parsed.rows
 
 
 def hero_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,12 @@ def _pairs_back(spark: SparkSession, path: str, value: str) -> DataFrame:
 
 
 def adjacency_parse(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
-    """``src, dsts``: one row per valid link line; malformed lines go to ``rejects_dir`` with their text."""
+    """``src, dsts``: one row per valid link line; malformed lines are written aside with their text.
+
+    The set-aside lines go to ``rejects_dir``, or to a fresh folder under the checkpoint folder.
+    """
     parsed = _parsed(spark, data_dir)
-    if rejects_dir is not None:
-        parsed.malformed.write.mode("error").text(rejects_dir)
+    parsed.malformed.write.mode("error").text(rejects_dir or scratch_path(spark, "adjacency-malformed"))
     return parsed.links
 
 

@@ -16,9 +16,15 @@ def _ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return ng.apply_schema(read_table(spark, data_dir, "ngrams"))
 
 
-def ngram_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``word, count1, count2, count3`` under the declared schema, rows with a null field set aside."""
-    return ng.complete_rows(_ngrams(spark, data_dir))
+def ngram_load(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """``word, count1, count2, count3`` under the declared schema; rows with a null field are set aside.
+
+    The set-aside rows are written to ``rejects_dir``, or to a fresh folder under the
+    checkpoint folder.
+    """
+    rows = _ngrams(spark, data_dir)
+    ng.incomplete_rows(rows).write.mode("error").parquet(rejects_dir or scratch_path(spark, "ngrams-incomplete"))
+    return ng.complete_rows(rows)
 
 
 def ngram_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +35,7 @@ def ngram_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_tsv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write complete 1-gram rows as unquoted tab-separated lines and read them back strictly."""
     path = f"{out_dir.rstrip('/')}/ngrams_tsv" if out_dir else scratch_path(spark, "ngrams_tsv")
-    write_unquoted(ngram_load(spark, data_dir), path, "\t")
+    write_unquoted(ng.complete_rows(_ngrams(spark, data_dir)), path, "\t")
     return read_unquoted(spark, path, ng.NGRAM_SCHEMA, "\t")
 
 
