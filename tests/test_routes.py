@@ -97,7 +97,7 @@ def test_lookup_uses_graph_current_at_ask_time(spark):
         (16, 7, None, "A", 3, None)])
 
 
-def test_asof_across_day_buckets(spark):
+def test_asof_across_slices(spark):
     facts = spark.createDataFrame([(7, T0 + dt.timedelta(days=d), 100 + d) for d in (0, 3, 3)] +
                                   [(7, T0 + dt.timedelta(days=3), 99)],
                                   "channel_id bigint, received_at timestamp_ntz, request_id bigint")
@@ -139,3 +139,23 @@ def test_adaptive_search_matches_brute_force(spark, limit):
     wanted = {(0, "C"), (4, "n1"), (2, "x")}
     assert_same_rows(route_hop_distances(reqs, seeds=seeds, max_nodes_in_row=limit),
                      [r for r in want if (r[0], r[1]) in wanted])
+
+
+def test_asof_with_one_hot_moment(spark):
+    # Most rows share one channel and one minute; the rest are spread out.
+    rnd = random.Random(5)
+    facts, events = [], []
+    for i in range(3000):
+        hot = i % 3 != 0
+        channel = 7 if hot else rnd.randint(1, 20)
+        moment = T0 + dt.timedelta(seconds=rnd.randint(0, 59) if hot else rnd.randint(0, 10 ** 6))
+        (facts if i % 4 == 0 else events).append((i, channel, moment))
+    fact_df = spark.createDataFrame(facts, "request_id bigint, channel_id bigint, received_at timestamp_ntz")
+    event_df = spark.createDataFrame(events, "ask_id bigint, channel_id bigint, asked_at timestamp_ntz")
+    got = asof_latest(event_df.repartition(8), fact_df.repartition(8), "channel_id", "asked_at", "received_at",
+                      "request_id", "ask_id")
+    want = []
+    for ask, channel, at in events:
+        cands = [(t, r) for r, c, t in facts if c == channel and t <= at]
+        want.append((ask, max(cands)[1] if cands else None))
+    assert_same_rows(got, want)

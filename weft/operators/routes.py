@@ -86,37 +86,35 @@ def latest_per_group(rows: DataFrame, by: str, order: Sequence[str], pick: str)
     return rows.groupBy(by).agg(F.max_by(F.col(pick), F.struct(*order)).alias(pick))
 
 
-def _day(col: str):
-    return F.unix_date(F.to_date(F.col(col)))
-
-
 def asof_latest(events: DataFrame, facts: DataFrame, by: str, event_time: str, fact_time: str,
                 fact_id: str, event_id: str) -> DataFrame:
     """``event_id, fact_id``: per event the fact of the same ``by`` with the greatest
     ``(fact_time, fact_id)`` such that ``fact_time <= event_time``; null when there is none.
 
-    The timeline is split into day buckets. Within a (``by``, day) bucket an ordered window
-    carries the last fact forward to each event; the latest fact of earlier days comes from
-    a per-bucket summary whose running value is taken over the (few) buckets of each group.
-    A group holding much of the data is therefore spread over many window partitions.
+    Facts and events form one timeline, range-partitioned and sorted by (``by``, time) and
+    checkpointed, so every partition holds a balanced slice even when one group or one
+    moment holds much of the data. Within a (partition, group) slice an ordered window
+    carries the last fact forward to each event; the last fact of earlier partitions comes
+    from a per-slice summary whose running value is taken over the few slices of a group.
     """
-    timeline = facts.select(by, _day(fact_time).alias("_day"), F.col(fact_time).alias("_ts"),
-                            F.lit(0).alias("_kind"), F.col(fact_id).alias("_fact"), F.lit(None).cast("bigint").alias("_event")
+    timeline = facts.select(by, F.col(fact_time).alias("_ts"), F.lit(0).alias("_kind"),
+                            F.col(fact_id).alias("_fact"), F.lit(None).cast("bigint").alias("_event")
                             ).unionByName(
-        events.select(by, _day(event_time).alias("_day"), F.col(event_time).alias("_ts"),
-                      F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_fact"),
-                      F.col(event_id).alias("_event")))
-    within = (Window.partitionBy(by, "_day").orderBy("_ts", "_kind", "_fact")
+        events.select(by, F.col(event_time).alias("_ts"), F.lit(1).alias("_kind"),
+                      F.lit(None).cast("bigint").alias("_fact"), F.col(event_id).alias("_event")))
+    ordered = materialize(timeline.orderBy(by, "_ts", "_kind", "_fact"))
+    sliced = ordered.withColumn("_part", F.spark_partition_id())
+    within = (Window.partitionBy("_part", by).orderBy("_ts", "_kind", "_fact")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (timeline.withColumn("_in_day", F.last("_fact", ignorenulls=True).over(within))
-                .where(F.col("_kind") == 1).select(by, "_day", "_event", "_in_day"))
-    per_day = timeline.groupBy(by, "_day").agg(
+    same_slice = (sliced.withColumn("_in_slice", F.last("_fact", ignorenulls=True).over(within))
+                  .where(F.col("_kind") == 1).select(by, "_part", "_event", "_in_slice"))
+    per_slice = sliced.groupBy(by, "_part").agg(
         F.max_by(F.col("_fact"), F.when(F.col("_kind") == 0, F.struct("_ts", "_fact"))).alias("_last"))
-    earlier = Window.partitionBy(by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select(by, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
-    resolved = same_day.join(carried, [by, "_day"], "left")
+    earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(by, "_part", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    resolved = same_slice.join(carried, [by, "_part"], "left")
     return resolved.select(F.col("_event").alias(event_id),
-                           F.coalesce("_in_day", "_before").alias(fact_id))
+                           F.coalesce("_in_slice", "_before").alias(fact_id))
 
 
 # Graphs with at most this many names are searched within their row; larger ones by joins.
