@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.text import PUNCTUATION_DELIMITERS
-from weft.operators.ordering import number_small, top_k
+from weft.operators.ordering import number_small
 from weft.operators.sampling import gather_lines, sample_indexes
 from weft.operators.sketches import distinct_estimate, heavy_hitters
 from weft.operators.words import (clean_stop_words, count_statistics, drop_stop_words,
