@@ -154,8 +154,10 @@ def _search_from(adjacency: Column, source: Column, rounds: Column) -> Column:
             F.try_element_at(adjacency, u), F.array().cast("array<string>"))))
         fresh = F.array_except(reached, acc["visited"])
         found = F.transform(fresh, lambda v: F.struct(v.alias("node"), d.cast("int").alias("distance")))
-        return F.struct(fresh.alias("frontier"), F.concat(acc["visited"], fresh).alias("visited"),
-                        F.concat(acc["found"], found).alias("found"))
+        grown = F.struct(fresh.alias("frontier"), F.concat(acc["visited"], fresh).alias("visited"),
+                         F.concat(acc["found"], found).alias("found"))
+        # Once nothing new was reached, the remaining rounds keep the state as it is.
+        return F.when(F.size(acc["frontier"]) == 0, acc).otherwise(grown)
 
     return F.aggregate(F.sequence(F.lit(1), rounds), start, advance)["found"]
 
