@@ -3,6 +3,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from weft.operators.routes import asof_latest, hop_distances, parse_route_edges
@@ -159,3 +160,28 @@ def test_asof_with_one_hot_moment(spark):
         cands = [(t, r) for r, c, t in facts if c == channel and t <= at]
         want.append((ask, max(cands)[1] if cands else None))
     assert_same_rows(got, want)
+
+
+def test_validity_intervals_with_hot_group(spark):
+    from weft.operators.routes import validity_intervals
+    rnd = random.Random(9)
+    # Made-up requests: one channel holds most rows, with repeated timestamps.
+    rows = [(i, 7 if i % 3 else rnd.randint(1, 5), T0 + dt.timedelta(minutes=rnd.randint(0, 50)))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "request_id bigint, channel_id bigint, received_at timestamp_ntz").repartition(8)
+    got = validity_intervals(df, "channel_id", "received_at", "request_id")
+    want = []
+    for channel in {c for _, c, _ in rows}:
+        mine = sorted((t, r) for r, c, t in rows if c == channel)
+        for (t, r), nxt in zip(mine, mine[1:] + [None]):
+            want.append((channel, r, t, nxt[0] if nxt else None))
+    assert_same_rows(got, want)
+
+
+def test_distance_history(spark, sf001):
+    from weft.plans import routes
+    hist = routes.route_distance_history(spark, sf001)
+    current = hist.where(F.col("valid_to").isNull()).select("channel_id", "request_id", "source", "destination",
+                                                            "distance")
+    assert_same_rows(current, routes.route_distance_refresh(spark, sf001).collect())
+    assert hist.where(F.col("valid_to") < F.col("valid_from")).count() == 0

@@ -117,6 +117,26 @@ def asof_latest(events: DataFrame, facts: DataFrame, by: str, event_time: str, f
                            F.coalesce("_in_slice", "_before").alias(fact_id))
 
 
+def validity_intervals(rows: DataFrame, by: str, time_col: str, id_col: str) -> DataFrame:
+    """``by, id_col, valid_from, valid_to``: each row is current from its time until the next row
+    of its group in (time, id) order; the last row of a group stays current (null ``valid_to``).
+
+    Rows are range-sorted by (``by``, time, id) and checkpointed; ``lead`` runs per
+    (partition, group) slice, and the last row of a slice takes the first time of the
+    group's next slice, so a busy group is spread over balanced partitions.
+    """
+    ordered = materialize(rows.select(by, time_col, id_col).orderBy(by, time_col, id_col))
+    sliced = ordered.withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", by).orderBy(time_col, id_col)
+    with_next = sliced.withColumn("_next", F.lead(time_col).over(within))
+    firsts = sliced.groupBy("_part", by).agg(F.min(time_col).alias("_first"))
+    following = firsts.select("_part", by, F.lead("_first").over(Window.partitionBy(by).orderBy("_part"))
+                              .alias("_following"))
+    joined = with_next.join(following, ["_part", by], "left")
+    return joined.select(by, id_col, F.col(time_col).alias("valid_from"),
+                         F.coalesce("_next", "_following").alias("valid_to"))
+
+
 # Graphs with at most this many names are searched within their row; larger ones by joins.
 ROW_SEARCH_MAX_NODES = 64
 EDGE_TYPE = "array<struct<src:string,dst:string>>"

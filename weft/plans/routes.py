@@ -79,3 +79,17 @@ def answer_asks(requests: DataFrame, asks: DataFrame) -> DataFrame:
 def route_distance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each distinct ask with the distance in its channel's graph at ask time."""
     return answer_asks(_requests(spark, data_dir), _asks(spark, data_dir))
+
+
+def route_distance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``channel_id, request_id, valid_from, valid_to, source, destination, distance``.
+
+    Every distance a channel's stored table has held, with the interval during which its
+    graph was the channel's latest: from the request's received_at until the next non-null
+    graph of the channel (null while it is still current).
+    """
+    requests = _requests(spark, data_dir).where(F.col("graph").isNotNull())
+    intervals = rt.validity_intervals(requests, "channel_id", "received_at", "request_id")
+    distances = rt.route_hop_distances(requests)
+    return intervals.join(distances, "request_id").select(
+        "channel_id", "request_id", "valid_from", "valid_to", "source", "destination", "distance")
