@@ -16,13 +16,30 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for inputs of many terabytes: a high initial shuffle width that adaptive execution
+# coalesces to about 256 MB per partition, 256 MB input splits, and skew splitting for joins.
+LARGE_INPUT_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40000",
+    "spark.sql.shuffle.partitions": "40000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
 def build_session(app_name: str = "weft", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution and skew-join handling on."""
+                  conf: dict[str, str] | None = None, large_input: bool = False) -> SparkSession:
+    """Create or reuse a session with adaptive execution and skew-join handling on.
+
+    ``large_input`` adds ``LARGE_INPUT_CONF``. On a cluster, ``spark.checkpoint.dir`` should
+    name a shared folder; the jobs keep their intermediate data there.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(LARGE_INPUT_CONF if large_input else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
