@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.session import materialize
+from weft.session import materialize, scratch_path
 
 def parse_route_edges(requests: DataFrame, graph: str = "graph", key: str = "request_id") -> DataFrame:
     """``key, src, dst``: the distinct directed edges of each graph string.
@@ -24,7 +25,7 @@ def parse_route_edges(requests: DataFrame, graph: str = "graph", key: str = "req
 
 
 def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame | None = None,
-                  max_hops: int | None = None, rounds_per_job: int = 1) -> DataFrame:
+                  max_hops: int | None = None) -> DataFrame:
     """``key, source, destination, distance``: fewest directed hops (at least one) per reachable pair.
 
     Breadth-first search from every source at once: round d joins the pairs first reached
@@ -33,12 +34,23 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
     (``key, source``) limits the sources. The search stops when a round finds nothing new,
     or after ``max_hops`` rounds when given.
 
-    ``rounds_per_job`` rounds are planned together and checkpointed to the shared
-    checkpoint folder as one chunk (one round by default: later rounds of a chunk repeat
-    the work of earlier ones). Each chunk's plan starts from checkpointed data, so plans
-    stay small and a lost executor recomputes at most one chunk. The edges, partitioned by the join key,
-    stay cached for all rounds.
+    Pairs found so far are appended to a table in the shared checkpoint folder, bucketed on
+    (``key``, source, node) into as many buckets as shuffle partitions, so the anti join
+    of each round shuffles only the new candidates and never the pairs already seen. Each
+    round's frontier is checkpointed, and the edges, partitioned by the join key, stay
+    cached for all rounds.
     """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "hops")
+    table = f"weft_hops_{uuid.uuid4().hex}"
+    cols = [key, "source", "node"]
+
+    def keep(found: DataFrame) -> None:
+        (found.write.mode("append").format("parquet").bucketBy(buckets, *cols).sortBy(*cols)
+         .option("path", path).saveAsTable(table))
+        spark.catalog.refreshTable(table)
+
     e = edges.select(key, "src", "dst").distinct()
     if seeds is not None:
         e = e.join(seeds.select(key).distinct(), key, "left_semi")
@@ -49,29 +61,22 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
         wanted = seeds.select(key, F.col("source").alias("src")).where(F.col("src").isNotNull()).distinct()
         start = e.join(wanted, [key, "src"]).select(key, F.col("src").alias("source"), F.col("dst").alias("node"))
     frontier = materialize(start.distinct().withColumn("distance", F.lit(1)))
-    chunks = [frontier]
+    keep(frontier)
     distance = 1
     while not frontier.isEmpty() and (max_hops is None or distance < max_hops):
-        seen = _union([c.select(key, "source", "node") for c in chunks])
-        layers = []
-        layer = frontier
-        for _ in range(rounds_per_job):
-            if max_hops is not None and distance >= max_hops:
-                break
-            distance += 1
-            step = (layer.alias("f").join(e.alias("e"), (F.col(f"f.{key}") == F.col(f"e.{key}"))
-                                          & (F.col("f.node") == F.col("e.src")))
-                    .select(F.col(f"f.{key}").alias(key), "f.source", F.col("e.dst").alias("node")))
-            layer = (step.join(seen, [key, "source", "node"], "left_anti").distinct()
-                     .withColumn("distance", F.lit(distance)))
-            layers.append(layer)
-            seen = seen.unionByName(layer.select(key, "source", "node"))
-        chunk = materialize(_union(layers))
-        chunks.append(chunk)
-        frontier = chunk.where(F.col("distance") == distance)
+        seen = spark.table(table).select(*cols)
+        step = (frontier.alias("f").join(e.alias("e"), (F.col(f"f.{key}") == F.col(f"e.{key}"))
+                                         & (F.col("f.node") == F.col("e.src")))
+                .select(F.col(f"f.{key}").alias(key), "f.source", F.col("e.dst").alias("node")))
+        distance += 1
+        frontier = materialize(step.join(seen, cols, "left_anti").distinct()
+                               .withColumn("distance", F.lit(distance)))
+        keep(frontier)
     e.unpersist()
-    return _union(chunks).select(key, "source", F.col("node").alias("destination"),
-                                 F.col("distance").cast("int"))
+    found = spark.read.parquet(path)
+    # The table is external: dropping it removes only its catalog entry, the files stay.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return found.select(key, "source", F.col("node").alias("destination"), F.col("distance").cast("int"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
