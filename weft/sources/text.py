@@ -52,10 +52,9 @@ def read_key_counts(spark: SparkSession, path: str, key: str = "key",
     Only LF ends a line, so a key holding a carriage return survives the round trip.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = r"(?s)^(.*)\t(-?[0-9]+)\z"
-    return lines.select(
-        F.regexp_extract("value", pattern, 1).alias(key),
-        F.regexp_extract("value", pattern, 2).cast("bigint").alias(value))
+    count = F.substring_index("value", "\t", -1)
+    head = F.expr("left(value, length(value) - length(substring_index(value, '\t', -1)) - 1)")
+    return lines.select(head.alias(key), count.cast("bigint").alias(value))
 
 
 def read_value_list(spark: SparkSession, path: str, split_spaces: bool = False) -> DataFrame:
