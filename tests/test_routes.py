@@ -185,3 +185,10 @@ def test_distance_history(spark, sf001):
                                                             "distance")
     assert_same_rows(current, routes.route_distance_refresh(spark, sf001).collect())
     assert hist.where(F.col("valid_to") < F.col("valid_from")).count() == 0
+
+
+def test_search_without_edges(spark):
+    edges = spark.createDataFrame([], "request_id bigint, src string, dst string")
+    assert hop_distances(edges).count() == 0
+    seeds = spark.createDataFrame([(1, "A")], "request_id bigint, source string")
+    assert hop_distances(edges, seeds=seeds).count() == 0

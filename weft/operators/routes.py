@@ -79,7 +79,7 @@ def hop_distances(edges: DataFrame, key: str = "request_id", seeds: DataFrame |
                                .withColumn("distance", F.lit(distance)))
         keep(frontier)
     e.unpersist()
-    found = spark.read.parquet(path)
+    found = spark.read.schema(frontier.schema).parquet(path)
     # The table is external: dropping it removes only its catalog entry, the files stay.
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     return found.select(key, "source", F.col("node").alias("destination"), F.col("distance").cast("int"))
