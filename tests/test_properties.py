@@ -61,3 +61,17 @@ def test_point_get_filter_reaches_stored_table_scan(spark, sf001, tmp_out):
     plan = got.sparkSession._jvm.PythonSQLUtils.explainString(got._jdf.queryExecution(), "formatted")
     assert "In(row_key, [row1,row19])" in plan
     assert got.count() == 3
+
+
+def test_empty_inputs(spark):
+    from weft.operators.routes import asof_latest, validity_intervals
+    from weft.operators.sketches import heavy_hitters
+
+    pages = spark.createDataFrame([], "page long, in_degree long")
+    assert with_position(pages, [F.col("page")]).count() == 0
+    assert rank_by_histogram(pages, "in_degree").count() == 0
+    assert heavy_hitters(spark.createDataFrame([], "word string")).count() == 0
+    facts = spark.createDataFrame([], "channel_id bigint, received_at timestamp_ntz, request_id bigint")
+    events = spark.createDataFrame([], "ask_id bigint, channel_id bigint, asked_at timestamp_ntz")
+    assert asof_latest(events, facts, "channel_id", "asked_at", "received_at", "request_id", "ask_id").count() == 0
+    assert validity_intervals(facts, "channel_id", "received_at", "request_id").count() == 0
