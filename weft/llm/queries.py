@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import byte_bpe, mixing, passages, simhash, toxicity
+from weft.llm import byte_bpe, mixing, neighbours, passages, simhash, toxicity, vector_links
 from weft.session import checkpoint_root
 from weft.sources.tables import read_table
 
@@ -62,3 +62,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: vectors of one label linked at a cosine of 0.93 or more."""
+    rows = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    return vector_links.near_duplicate_vectors(rows).withColumnRenamed("id", "vec_id")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the 5 nearest vectors of every fiftieth one."""
+    rows = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(rows, rows.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")
