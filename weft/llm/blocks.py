@@ -16,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weft.session import scratch_path
 
 BLOCK_BYTES = 4 << 20
-RANGE_BITS = 8
 MESSAGE = "part int, block long, keys binary, counts binary"
 ANSWER = "block long, part int, answers binary"
 
@@ -53,28 +52,34 @@ def store_blocks(docs: DataFrame, text: str = "text") -> DataFrame:
     return spark.table(name)
 
 
-def messages(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+def range_bits(spark: SparkSession) -> int:
+    """How many leading bits of a key name its range, so that ranges are no fewer than shuffle partitions."""
+    return max(8, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+
+
+def messages(block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
     """What a block sends: its sorted distinct ``uint64`` keys and their counts, a row for each range.
 
-    The highest byte of a key is its range and is not sent; the other bytes are sent one place
+    A range holds the keys with the same ``bits`` leading bits, 8 at least. The highest byte of a key follows from its range and is not sent; the other bytes are sent one place
     after the other, which lets the shuffle compress the slowly changing ones.
     """
-    ends = np.searchsorted(keys >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
+    parts, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
     rows = [(part, block, np.ascontiguousarray(keys[a:b].view(np.uint8).reshape(-1, 8)[:, :7].T).tobytes(), counts[a:b].tobytes())
-            for part, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
+            for part, a, b in zip(parts.tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)])]
     part, blocks, sent, n = zip(*rows) if rows else ((), (), (), ())
     return pa.table({"part": pa.array(part, pa.int32()), "block": pa.array(blocks, pa.int64()),
                      "keys": pa.array(sent, pa.binary()), "counts": pa.array(n, pa.binary())})
 
 
-def unpack_keys(data: bytes, part: int) -> np.ndarray:
+def unpack_keys(data: bytes, part: int, bits: int) -> np.ndarray:
+    """The keys of a message."""
     places = np.frombuffer(data, np.uint8).reshape(7, -1)
-    keys = np.full((places.shape[1], 8), part, np.uint8)
+    keys = np.full((places.shape[1], 8), part >> (bits - 8), np.uint8)
     keys[:, :7] = places.T
     return keys.reshape(-1).view("<u8")
 
 
-def answer(sent: DataFrame, count_type: str, reply: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answer(sent: DataFrame, bits: int, count_type: str, reply: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Answer every block about its keys.
 
     ``reply(which, sums, first)`` gets, for each key sent to a range, its index among the distinct
@@ -84,7 +89,7 @@ def answer(sent: DataFrame, count_type: str, reply: Callable[[np.ndarray, np.nda
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         order = np.argsort(table.column("block").to_numpy(), kind="stable")
-        keys = [unpack_keys(table.column("keys")[int(i)].as_py(), part) for i in order]
+        keys = [unpack_keys(table.column("keys")[int(i)].as_py(), part, bits) for i in order]
         counts = np.concatenate([np.frombuffer(table.column("counts")[int(i)].as_py(), count_type) for i in order])
         _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         answers = reply(which, np.bincount(which, counts, len(first)), first)

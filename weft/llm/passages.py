@@ -118,10 +118,11 @@ def find_repeats(texts: DataFrame, length: int = 200) -> tuple[DataFrame, DataFr
     """Stored blocks of ``texts`` and the answers that tell which strings of ``length`` bytes repeat."""
     checkpoint_root(texts.sparkSession)
     stored = blocks.store_blocks(texts)
+    bits = blocks.range_bits(texts.sparkSession)
 
     def send_phrases(table):
         parsed = Parsed(_texts(table), length)
-        return blocks.messages(table.column("block")[0].as_py(), parsed.keys, parsed.counts)
+        return blocks.messages(table.column("block")[0].as_py(), parsed.keys, parsed.counts, bits)
 
     def dictionary(which, sums, first):
         out = (sums[which] > 1).astype(np.uint8)
@@ -129,17 +130,17 @@ def find_repeats(texts: DataFrame, length: int = 200) -> tuple[DataFrame, DataFr
         return out
 
     phrases = blocks.answer(stored.select("text", "block").groupBy("block").applyInArrow(send_phrases, blocks.MESSAGE),
-                            "u1", dictionary).checkpoint()
+                            bits, "u1", dictionary).checkpoint()
 
     def send_strings(table, known):
         if not table.num_rows:
-            return blocks.messages(0, np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+            return blocks.messages(0, np.zeros(0, np.uint64), np.zeros(0, np.uint8), bits)
         _, _, keys, _, counts = Parsed(_texts(table), length).strings(blocks.in_key_order(known, np.uint8))
-        return blocks.messages(table.column("block")[0].as_py(), keys, counts)
+        return blocks.messages(table.column("block")[0].as_py(), keys, counts, bits)
 
     sent = (stored.select("text", "block").groupBy("block").cogroup(phrases.groupBy("block"))
             .applyInArrow(send_strings, blocks.MESSAGE))
-    strings = blocks.answer(sent, "u1", lambda which, sums, first: (sums[which] > 1).astype(np.uint8))
+    strings = blocks.answer(sent, bits, "u1", lambda which, sums, first: (sums[which] > 1).astype(np.uint8))
     return stored, phrases.withColumn("step", F.lit(0)).union(strings.withColumn("step", F.lit(1)))
 
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import byte_bpe, mixing, neighbours, passages, simhash, toxicity, vector_links
+from weft.llm import byte_bpe, mixing, neighbours, passages, simhash, text_model, toxicity, vector_links
 from weft.session import checkpoint_root
 from weft.sources.tables import read_table
 
@@ -74,3 +74,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: the 5 nearest vectors of every fiftieth one."""
     rows = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest(rows, rows.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document."""
+    held_out = F.coalesce(fold() == 1, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
+    return text_model.score_texts(docs).drop("train")
