@@ -27,6 +27,7 @@ from weft.session import checkpoint_root
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
+SLICE_BITS = 11
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -121,36 +122,31 @@ def allocate_thresholds(costs: list[list[float]], max_distance: int) -> list[int
 
 
 def _candidate_costs(prints: DataFrame, groups: list[list[int]], max_distance: int) -> list[list[float]]:
-    """Estimated candidates of each part and threshold, from histograms of its two halves.
+    """Estimated candidates of each part and threshold, from histograms of slices of its bits.
 
-    The halves have 11 bits at most, so the histograms' size does not depend on the data; they are
-    taken as independent of each other.
+    A slice has ``SLICE_BITS`` bits at most, so the histograms' size does not depend on the data;
+    slices are taken as independent of each other.
     """
-    halves = [h for g in groups for h in (g[:len(g) // 2], g[len(g) // 2:])]
-    starts = np.cumsum([0] + [1 << len(h) for h in halves])
+    slices = [(k, g[i:i + SLICE_BITS]) for k, g in enumerate(groups) for i in range(0, len(g), SLICE_BITS)]
+    starts = np.cumsum([0] + [1 << len(s) for _, s in slices])
 
     def counts(bits):
-        out = np.zeros(starts[-1], np.int64)
-        for start, half in zip(starts, halves):
-            out[start:start + (1 << len(half))] = np.bincount(
-                bits[:, half].astype(np.int64) @ (1 << np.arange(len(half))), minlength=1 << len(half))
-        return out
+        return np.concatenate([np.bincount(bits[:, s].astype(np.int64) @ (1 << np.arange(len(s))), minlength=1 << len(s))
+                               for _, s in slices])
 
     table = _summed(prints, counts, int(starts[-1]))
     n = max(table[:starts[1]].sum(), 1)
-    near = []
-    for start, half in zip(starts, halves):
-        h = table[start:start + (1 << len(half))] / n
+    chance = [np.array([1.0, 0.0, 0.0]) for _ in groups]
+    for start, (k, s) in zip(starts, slices):
+        h = table[start:start + (1 << len(s))] / n
         at = np.arange(len(h))
-        one = sum(h[at ^ (1 << b)] for b in range(len(half)))
-        two = sum(h[at ^ (1 << b) ^ (1 << c)] for b in range(len(half)) for c in range(b))
-        near.append([float(h @ h), float(h @ one), float(h @ two)])
+        one = sum(h[at ^ (1 << b)] for b in range(len(s)))
+        two = sum(h[at ^ (1 << b) ^ (1 << c)] for b in range(len(s)) for c in range(b))
+        chance[k] = np.convolve(chance[k], [h @ h, h @ one, h @ two])[:3]
     costs = []
-    for k, group in enumerate(groups):
-        a, b = near[2 * k], near[2 * k + 1]
-        exact = [sum(a[i] * b[d - i] for i in range(d + 1)) * n * n for d in range(max_distance + 1)]
-        probes = [0.0, n, n * len(group), n * (len(group) + 1)]
-        costs.append([0.0] + [probes[t + 1] + sum(exact[:t + 1]) for t in range(max_distance + 1)])
+    for group, apart in zip(groups, chance):
+        probes = [n, n * len(group), n * (len(group) + 1)]
+        costs.append([0.0] + [float(probes[t] + apart[:t + 1].sum() * n * n) for t in range(max_distance + 1)])
     return costs
 
 
@@ -166,12 +162,13 @@ def _meeting_points(value: Column, bits: list[int], distance: int) -> Column:
                      for m in [0, *masks]))
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = 2, parts: int = 3) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_distance: int = 2, parts: int = 2) -> DataFrame:
     """``a, b``: links that join all distinct fingerprints differing in 1 to ``max_distance`` bits.
 
     ``prints(fingerprint)`` holds each fingerprint once. Every link given is a link in fact or
     leads over fingerprints of which each is near the next, so components are exact.
-    ``max_distance`` is 1 or 2.
+    ``max_distance`` is 1 or 2. Two parts of 32 bits keep chance meetings rare for hundreds of
+    millions of fingerprints, so that what is verified follows the number of true links.
     """
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
@@ -180,6 +177,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2, parts: int = 3)
         x = bits.astype(np.float32)
         return np.append((x.T @ x).astype(np.int64).ravel(), len(bits))
 
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     groups = group_bits(_summed(prints, pairs, BITS * BITS + 1), parts)
     thresholds = allocate_thresholds(_candidate_costs(prints, groups, max_distance), max_distance)
     keys = []
