@@ -15,14 +15,14 @@ def parsed(spark, lines):
 
 def test_in_degree_with_zero_rows(spark):
     p = parsed(spark, EXAMPLE).links
-    got = graph.in_degree(p, graph.explode_links(p))
+    got = graph.in_degree(p)
     assert_same_rows(got, [(3, 3), (2, 2), (10, 2), (4, 1), (5, 1), (1, 0), (6, 0), (7, 0)])
 
 
 @pytest.mark.parametrize("rule, want", [("ignore", {1, 4, 5, 6, 7}), ("ignore_if_sole", {1, 4, 6, 7})])
 def test_orphans_self_link_rules(spark, rule, want):
     p = parsed(spark, EXAMPLE).links
-    got = {r.page for r in graph.orphan_pages(p, graph.explode_links(p), rule).collect()}
+    got = {r.page for r in graph.orphan_pages(p, rule).collect()}
     assert got == want
 
 
@@ -69,7 +69,7 @@ def test_hub_skew_does_not_change_counts(spark):
     # One hub page takes a third of all links.
     lines = [f"{i}: 1 {i + 1000} 1" for i in range(2, 300)]
     p = parsed(spark, lines).links
-    deg = {r.page: r.in_degree for r in graph.in_degree(p, graph.explode_links(p).repartition(8)).collect()}
+    deg = {r.page: r.in_degree for r in graph.in_degree(p.repartition(8)).collect()}
     assert deg[1] == 2 * 298 and sum(deg.values()) == 3 * 298
 
 

@@ -43,8 +43,8 @@ def test_orphans_ignore_partitioning(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/adjacency.parquet")
     one = graph.parse_adjacency(lines.repartition(1)).links
     many = graph.parse_adjacency(lines.repartition(11)).links
-    assert_same_rows(graph.orphan_pages(many, graph.explode_links(many), "ignore_if_sole"),
-                     graph.orphan_pages(one, graph.explode_links(one), "ignore_if_sole").collect())
+    assert_same_rows(graph.orphan_pages(many, "ignore_if_sole"),
+                     graph.orphan_pages(one, "ignore_if_sole").collect())
 
 
 def test_max_hops_bounds_the_search(spark):

@@ -121,24 +121,26 @@ def test_route_plans_match_brute_force(spark, sf001):
     assert_same_rows(routes.route_request_distances(spark, sf001), want)
 
 
-@pytest.mark.parametrize("limit", [0, 3, 64])
-def test_adaptive_search_matches_brute_force(spark, limit):
+@pytest.mark.parametrize("size", [27, 65, 500])
+def test_graph_string_search_matches_brute_force(spark, size):
     from weft.operators.routes import route_hop_distances
-    rnd = random.Random(limit + 7)
+    rnd = random.Random(size)
     graphs = ["A->B,B->C,C->A,C->D", "", "x->x", "A -> B,,A->B->C"]
     for _ in range(6):
         nodes = [f"n{i}" for i in range(rnd.randint(1, 9))]
         graphs.append(",".join(f"{rnd.choice(nodes)}->{rnd.choice(nodes)}" for _ in range(rnd.randint(1, 14))))
+    graphs.append(",".join(f"v{i}->v{i + 1}" for i in range(size - 1)))
+    graphs.append(",".join(f"v{rnd.randrange(size)}->v{rnd.randrange(size)}" for _ in range(size)))
     reqs = spark.createDataFrame([(i, g) for i, g in enumerate(graphs)] + [(99, None)],
                                  "request_id bigint, graph string")
     want = []
     for i, g in enumerate(graphs):
         edges = {tuple(s.split("->")[:2]) for s in g.split(",") if s and len(s.split("->")) >= 2}
         want += [(i, a, b, d) for (a, b), d in brute_distances(edges).items()]
-    assert_same_rows(route_hop_distances(reqs, max_nodes_in_row=limit), want)
+    assert_same_rows(route_hop_distances(reqs), want)
     seeds = spark.createDataFrame([(0, "C"), (4, "n1"), (5, None), (2, "x")], "request_id bigint, source string")
     wanted = {(0, "C"), (4, "n1"), (2, "x")}
-    assert_same_rows(route_hop_distances(reqs, seeds=seeds, max_nodes_in_row=limit),
+    assert_same_rows(route_hop_distances(reqs, seeds=seeds),
                      [r for r in want if (r[0], r[1]) in wanted])
 
 

@@ -99,16 +99,30 @@ CONNECTION_COLUMNS = CONNECTION_KEYS + ["origin_departure_delay", "stopover_arri
                                         "stop_over_departure_delay", "destination_arrival_delay"]
 
 
-def connection_counts(connections: DataFrame) -> DataFrame:
-    """``airline, origin_airport, stopover_airport, destination_airport, connections``."""
-    return connections.groupBy(*CONNECTION_KEYS).agg(F.count(F.lit(1)).alias("connections"))
-
-
-def connection_delays(connections: DataFrame) -> DataFrame:
-    """Per connection route: ``connections``, ``avg_layover`` minutes and ``late_departure_share``,
-    the share of connections whose second leg left after its scheduled time."""
-    late = F.when(F.col("stop_over_departure_delay") > 0, 1).otherwise(0)
-    return connections.groupBy(*CONNECTION_KEYS).agg(
-        F.count(F.lit(1)).alias("connections"),
-        F.avg("layover_minutes").alias("avg_layover"),
-        F.avg(late).alias("late_departure_share"))
+def connection_totals(flights: DataFrame, min_layover: int = 60, max_layover: int = 180) -> DataFrame:
+    """Per connection route: ``connections``, ``avg_layover`` minutes and ``late_departure_share``.
+
+    The pairs are those of ``one_stop_connections`` with legs in one month, normalised shift and
+    distinct ends, but they are never listed: legs are counted by route and minute first, and
+    each pair of minutes adds the product of its counts. The late share is the share of connections
+    whose second leg left after its scheduled time.
+    """
+    width = max_layover - min_layover + 1
+    legs = _legs(flights, True)
+    route = ["airline", "month", "origin_airport", "destination_airport"]
+    landed = (legs.where(F.col("arrival_minute").isNotNull()).groupBy(*route, "arrival_minute").agg(F.count(F.lit(1)).alias("n")))
+    left = (legs.where(F.col("departure_minute").isNotNull()).groupBy(*route, "departure_minute")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("departure_delay") > 0).alias("late")))
+    low = F.floor((F.col("arrival_minute") + min_layover) / width)
+    a = landed.withColumn("bucket", F.explode(F.array(low, low + 1))).alias("a")
+    b = left.withColumn("bucket", F.floor(F.col("departure_minute") / width)).alias("b")
+    layover = F.col("b.departure_minute") - F.col("a.arrival_minute")
+    met = a.join(b, (F.col("a.airline") == F.col("b.airline")) & (F.col("a.month") == F.col("b.month"))
+                 & (F.col("a.destination_airport") == F.col("b.origin_airport")) & (F.col("a.bucket") == F.col("b.bucket"))
+                 & layover.between(min_layover, max_layover) & (F.col("a.origin_airport") != F.col("b.destination_airport")))
+    pairs = F.col("a.n") * F.col("b.n")
+    totals = met.groupBy(F.col("a.airline").alias("airline"), F.col("a.origin_airport").alias("origin_airport"),
+                         F.col("a.destination_airport").alias("stopover_airport"), F.col("b.destination_airport").alias("destination_airport")).agg(
+        F.sum(pairs).alias("connections"), F.sum(pairs * layover).alias("minutes"), F.sum(F.col("a.n") * F.col("b.late")).alias("late"))
+    return totals.select(*CONNECTION_KEYS, "connections", (F.col("minutes") / F.col("connections")).alias("avg_layover"),
+                         (F.col("late") / F.col("connections")).alias("late_departure_share"))

@@ -53,42 +53,45 @@ def explode_links(links: DataFrame) -> DataFrame:
     return links.select("src", F.explode_outer("dsts").alias("dst"), F.size("dsts").alias("fanout"))
 
 
-def vertices(links: DataFrame, edges: DataFrame) -> DataFrame:
+def _marked_pages(links: DataFrame, counts) -> DataFrame:
+    """``page, source, linked``: a row for every source (1, 0) and every target (0, 1 or 0 by ``counts``).
+
+    One pass over the links serves sources and targets alike.
+    """
+    source = F.array(F.struct(F.col("src").alias("page"), F.lit(1).alias("source"), F.lit(0).alias("linked")))
+    targets = F.transform("dsts", lambda d: F.struct(d.alias("page"), F.lit(0).alias("source"), counts(d).alias("linked")))
+    return links.select(F.inline(F.concat(source, targets)))
+
+
+def vertices(links: DataFrame) -> DataFrame:
     """``page``: every source and every target, once each."""
-    sources = links.select(F.col("src").alias("page"))
-    targets = edges.where(F.col("dst").isNotNull()).select(F.col("dst").alias("page"))
-    return sources.unionByName(targets).distinct()
+    return links.select(F.explode(F.concat(F.array("src"), "dsts")).alias("page")).distinct()
 
 
-def in_degree(links: DataFrame, edges: DataFrame, with_zero: bool = True) -> DataFrame:
+def in_degree(links: DataFrame, with_zero: bool = True) -> DataFrame:
     """``page, in_degree``: links per target; with ``with_zero`` every page appears, unlinked ones with 0.
 
-    Targets weigh 1 and sources 0, so one aggregation covers both; partial aggregation
-    collapses a hub's links within each task before the shuffle.
+    Partial aggregation collapses a hub's links within each task before the shuffle.
     """
-    targets = edges.where(F.col("dst").isNotNull()).select(F.col("dst").alias("page"), F.lit(1).alias("w"))
-    weighted = targets
-    if with_zero:
-        weighted = targets.unionByName(links.select(F.col("src").alias("page"), F.lit(0).alias("w")))
-    return weighted.groupBy("page").agg(F.sum("w").cast("bigint").alias("in_degree"))
+    degrees = (_marked_pages(links, lambda d: F.lit(1)).groupBy("page")
+               .agg(F.sum("linked").cast("bigint").alias("in_degree")))
+    return degrees if with_zero else degrees.where("in_degree > 0")
 
 
-def orphan_pages(links: DataFrame, edges: DataFrame, self_links: str = "ignore") -> DataFrame:
+def orphan_pages(links: DataFrame, self_links: str = "ignore") -> DataFrame:
     """``page``: sources of a line that no counting link points to.
 
     ``self_links="ignore"``: a link to its own page never counts. ``"ignore_if_sole"``: it
     counts unless it is the only target on its line.
     """
-    linked = edges.where(F.col("dst").isNotNull())
     if self_links == "ignore":
-        counting = linked.where(F.col("dst") != F.col("src"))
+        counting = lambda d: (d != F.col("src")).cast("int")
     elif self_links == "ignore_if_sole":
-        counting = linked.where(~((F.col("dst") == F.col("src")) & (F.col("fanout") == 1)))
+        counting = lambda d: ((d != F.col("src")) | (F.size("dsts") > 1)).cast("int")
     else:
         raise ValueError(f"unknown self_links {self_links!r}")
-    saved = counting.select(F.col("dst").alias("page")).distinct()
-    sources = links.select(F.col("src").alias("page")).distinct()
-    return sources.join(saved, "page", "left_anti")
+    marks = _marked_pages(links, counting).groupBy("page").agg(F.max("source").alias("source"), F.max("linked").alias("linked"))
+    return marks.where("source = 1 and linked = 0").select("page")
 
 
 def members_in_degree(edges: DataFrame, members: DataFrame, member_col: str = "page_id") -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.session import materialize, scratch_path
 
-# Graphs with at most this many names are searched within their row; larger ones by joins.
-ROW_SEARCH_MAX_NODES = 64
-EDGE_TYPE = "array<struct<src:string,dst:string>>"
-SEEN_TYPE = "array<struct<node:string,distance:int>>"
+# Sources of one graph that a search task takes at a time.
+SOURCES_AT_ONCE = 32
 
 
 def parse_route_edges(requests: DataFrame, graph: str = "graph", key: str = "request_id") -> DataFrame:
@@ -141,78 +140,53 @@ def validity_intervals(rows: DataFrame, by: str, time_col: str, id_col: str) ->
                          F.coalesce("_next", "_following").alias("valid_to"))
 
 
-def route_edge_arrays(requests: DataFrame, graph: str = "graph", key: str = "request_id") -> DataFrame:
-    """``key, edges, nodes``: each graph's distinct edges as an array, and its number of names.
+def fewest_hops(edges: list[str], sources: list[str]) -> Iterator[tuple[str, str, int]]:
+    """``(source, node, distance)`` of every node that a source reaches over at least one edge.
 
-    The parsing rules are those of ``parse_route_edges``, applied inside the row.
+    ``edges`` lists start and end of each edge in turn.
     """
-    segments = F.filter(F.split(F.col(graph), ",", -1), lambda s: s != "")
-    parts = F.transform(segments, lambda s: F.split(s, "->", -1))
-    edges = F.array_distinct(F.transform(F.filter(parts, lambda p: F.size(p) >= 2),
-                                         lambda p: F.struct(p[0].alias("src"), p[1].alias("dst"))))
-    with_edges = requests.where(F.col(graph).isNotNull()).select(key, edges.cast(EDGE_TYPE).alias("edges"))
-    names = F.array_distinct(F.concat(F.transform("edges", lambda e: e["src"]), F.transform("edges", lambda e: e["dst"])))
-    return with_edges.withColumn("nodes", F.size(names))
-
-
-def _adjacency(edges: Column) -> Column:
-    """Map from each source name to the array of its targets, built once per graph."""
-    sources = F.array_distinct(F.transform(edges, lambda e: e["src"]))
-    return F.map_from_entries(F.transform(sources, lambda u: F.struct(
-        u.alias("key"), F.transform(F.filter(edges, lambda e: e["src"] == u), lambda e: e["dst"]).alias("value"))))
-
-
-def _search_from(adjacency: Column, source: Column, rounds: Column) -> Column:
-    """Array of (node, distance) reached from ``source`` within ``rounds`` hops, fewest hops each."""
-    start = F.struct(F.array(source).alias("frontier"), F.array().cast("array<string>").alias("visited"),
-                     F.array().cast(SEEN_TYPE).alias("found"))
-
-    def advance(acc: Column, d: Column) -> Column:
-        reached = F.flatten(F.transform(acc["frontier"], lambda u: F.coalesce(
-            F.try_element_at(adjacency, u), F.array().cast("array<string>"))))
-        fresh = F.array_except(reached, acc["visited"])
-        found = F.transform(fresh, lambda v: F.struct(v.alias("node"), d.cast("int").alias("distance")))
-        grown = F.struct(fresh.alias("frontier"), F.concat(acc["visited"], fresh).alias("visited"),
-                         F.concat(acc["found"], found).alias("found"))
-        # Once nothing new was reached, the remaining rounds keep the state as it is.
-        return F.when(F.size(acc["frontier"]) == 0, acc).otherwise(grown)
-
-    return F.aggregate(F.sequence(F.lit(1), rounds), start, advance)["found"]
-
-
-def row_hop_distances(arrays: DataFrame, key: str = "request_id", seeds: DataFrame | None = None) -> DataFrame:
-    """Hop distances of graphs given as edge arrays, each searched inside its own row.
-
-    One row per (graph, source) runs a breadth-first search over the graph's edge array for
-    as many rounds as the graph has names, which bounds every shortest path and cycle.
-    No shuffle is needed for all-pairs distances; with ``seeds`` the graphs are joined to
-    the requested sources first.
-    """
-    graphs = arrays.select(key, "nodes", _adjacency(F.col("edges")).alias("adjacency"))
-    if seeds is None:
-        sourced = graphs.select(key, "nodes", "adjacency", F.explode(F.map_keys("adjacency")).alias("source"))
-    else:
-        wanted = seeds.where(F.col("source").isNotNull()).select(key, "source").distinct()
-        sourced = graphs.join(wanted, key)
-    reached = sourced.select(key, "source", F.explode(_search_from(F.col("adjacency"), F.col("source"),
-                                                                   F.col("nodes"))).alias("r"))
-    return reached.select(key, "source", F.col("r.node").alias("destination"), F.col("r.distance").alias("distance"))
-
-
-def route_hop_distances(requests: DataFrame, key: str = "request_id", seeds: DataFrame | None = None,
-                        max_nodes_in_row: int = ROW_SEARCH_MAX_NODES) -> DataFrame:
+    ends: dict[str, list[str]] = {}
+    for a, b in zip(edges[::2], edges[1::2]):
+        ends.setdefault(a, []).append(b)
+    for source in sources:
+        seen: set[str] = set()
+        frontier, distance = [source], 0
+        while frontier:
+            distance += 1
+            frontier = list(dict.fromkeys(b for a in frontier for b in ends.get(a, ()) if b not in seen))
+            seen.update(frontier)
+            yield from ((source, node, distance) for node in frontier)
+
+
+def route_hop_distances(requests: DataFrame, key: str = "request_id", seeds: DataFrame | None = None) -> DataFrame:
     """``key, source, destination, distance`` for route graph strings of any size.
 
-    Graphs with at most ``max_nodes_in_row`` names are searched within their row; larger
-    graphs go through the distributed breadth-first search of ``hop_distances``, which
-    only runs when there are such graphs.
+    The parsing rules are those of ``parse_route_edges``. A graph travels as one row with a few of
+    its sources at a time, and these rows are dealt evenly over the tasks before the search, so
+    neither many graphs in one file nor one large graph waits for a single task. ``seeds``
+    (``key, source``) limits the sources.
     """
-    arrays = route_edge_arrays(requests, key=key)
-    small = arrays.where(F.col("nodes") <= max_nodes_in_row)
-    large = arrays.where(F.col("nodes") > max_nodes_in_row)
-    result = row_hop_distances(small, key, seeds)
-    if not large.isEmpty():
-        edges = large.select(key, F.inline("edges"))
-        big_seeds = None if seeds is None else seeds.join(large.select(key), key, "left_semi")
-        result = result.unionByName(hop_distances(edges, key, big_seeds))
-    return result
+    parts = F.transform(F.filter(F.split("graph", ",", -1), lambda s: s != ""), lambda s: F.split(s, "->", -1))
+    edges = F.array_distinct(F.transform(F.filter(parts, lambda p: F.size(p) >= 2), lambda p: F.array(p[0], p[1])))
+    graphs = (requests.where(F.col("graph").isNotNull()).select(F.col(key).alias("key"), edges.alias("pairs"))
+              .select("key", F.flatten("pairs").alias("edges"), F.array_distinct(F.transform("pairs", lambda e: e[0])).alias("starts")))
+    if seeds is None:
+        first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("starts"), F.lit(1)), F.lit(SOURCES_AT_ONCE)))
+        asked = graphs.withColumn("at", first).select("key", "edges", F.slice("starts", F.col("at"), SOURCES_AT_ONCE).alias("sources"))
+    else:
+        wanted = seeds.where(F.col("source").isNotNull()).select(F.col(key).alias("key"), "source").distinct()
+        asked = (graphs.join(wanted, "key").where(F.array_contains("starts", F.col("source")))
+                 .select("key", "edges", F.array("source").alias("sources")))
+
+    def search(batches):
+        for batch in batches:
+            keys, lists, sources = (batch.column(c).to_pylist() for c in ("key", "edges", "sources"))
+            found = [(k, *hop) for k, e, s in zip(keys, lists, sources) for hop in fewest_hops(e, s)]
+            columns = list(zip(*found)) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (batch.schema.field("key").type, pa.string(), pa.string(), pa.int32()))],
+                names=["key", "source", "destination", "distance"])
+
+    schema = asked.select("key").schema.add("source", "string").add("destination", "string").add("distance", "integer")
+    spread = asked.repartition(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInArrow(search, schema).withColumnRenamed("key", key)

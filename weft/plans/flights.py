@@ -49,17 +49,13 @@ def sfo_jfk_one_stop_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_stop_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections per airline, origin, stopover and destination by the corrected rule."""
-    pairs = fl.one_stop_connections(_flights(spark, data_dir), None, None, same_month=True,
-                                    normalize_shift=True, distinct_ends=True)
-    return fl.connection_counts(pairs)
+    return fl.connection_totals(_flights(spark, data_dir)).select(*fl.CONNECTION_KEYS, "connections")
 
 
 def one_stop_connection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection route by the corrected rule: connections, average layover and the share
     of connections whose second leg departed late."""
-    pairs = fl.one_stop_connections(_flights(spark, data_dir), None, None, same_month=True,
-                                    normalize_shift=True, distinct_ends=True)
-    return fl.connection_delays(pairs)
+    return fl.connection_totals(_flights(spark, data_dir))
 
 
 # DuckDB statements over the view ``flights``.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import links as graph
 from weft.operators.ordering import number_small, top_k, with_position
+from weft.operators.routes import hop_distances
 from weft.session import scratch_path
 from weft.sources.tables import read_table
 from weft.sources.text import read_key_counts, write_key_values
@@ -64,36 +65,36 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page``: every page named as a source or a target."""
-    return graph.vertices(*_graph(spark, data_dir))
+    return graph.vertices(_parsed(spark, data_dir).links)
 
 
 def page_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_degree`` for every page, 0 for pages nothing links to."""
-    return graph.in_degree(*_graph(spark, data_dir), with_zero=True)
+    return graph.in_degree(_parsed(spark, data_dir).links, with_zero=True)
 
 
 def page_in_degree_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_degree, rank`` of every linked page; rank counts pages with fewer links."""
-    return graph.popularity_rank(graph.in_degree(*_graph(spark, data_dir), with_zero=False))
+    return graph.popularity_rank(graph.in_degree(_parsed(spark, data_dir).links, with_zero=False))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``page``: sources no other page links to (a self-link never saves a page), written one per line."""
     path = _out(spark, out_dir, "orphan_pages")
-    write_key_values(graph.orphan_pages(*_graph(spark, data_dir), self_links="ignore"), path, "page")
+    write_key_values(graph.orphan_pages(_parsed(spark, data_dir).links, self_links="ignore"), path, "page")
     return _pages_back(spark, path)
 
 
 def orphan_pages_sole_self_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``page``: orphans when a self-link saves its page unless it is its line's only target."""
     path = _out(spark, out_dir, "orphan_pages_sole_self_link")
-    write_key_values(graph.orphan_pages(*_graph(spark, data_dir), self_links="ignore_if_sole"), path, "page")
+    write_key_values(graph.orphan_pages(_parsed(spark, data_dir).links, self_links="ignore_if_sole"), path, "page")
     return _pages_back(spark, path)
 
 
 def orphan_pages_text_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``position, page``: orphans under the sole-self-link rule, ordered by page id compared as text, written in order."""
-    orphans = graph.orphan_pages(*_graph(spark, data_dir), self_links="ignore_if_sole")
+    orphans = graph.orphan_pages(_parsed(spark, data_dir).links, self_links="ignore_if_sole")
     ordered = with_position(orphans, [F.col("page").cast("string")])
     write_key_values(ordered.orderBy("position"), _out(spark, out_dir, "orphan_pages_text_order"), "page")
     return ordered.select("position", "page")
@@ -102,7 +103,7 @@ def orphan_pages_text_order(spark: SparkSession, data_dir: str, out_dir: str | N
 def top_popular_links(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """``rank, page, in_degree``: the k most linked pages, unlinked pages included; ties to the larger id."""
     order = [F.col("in_degree").desc(), F.col("page").desc()]
-    top = top_k(graph.in_degree(*_graph(spark, data_dir), with_zero=True), order, k)
+    top = top_k(graph.in_degree(_parsed(spark, data_dir).links, with_zero=True), order, k)
     path = _out(spark, out_dir, "top_popular_links")
     write_key_values(top, path, "page", "in_degree")
     return number_small(_pairs_back(spark, path, "in_degree"), order, "rank").select("rank", "page", "in_degree")
@@ -112,13 +113,21 @@ def top_popular_links_script(spark: SparkSession, data_dir: str, k: int = 10,
                              out_dir: str | None = None) -> DataFrame:
     """``position, page, in_degree``: the k highest counts among linked pages, listed by id as text."""
     order = [F.col("in_degree").desc(), F.col("page").desc()]
-    top = top_k(graph.in_degree(*_graph(spark, data_dir), with_zero=False), order, k)
+    top = top_k(graph.in_degree(_parsed(spark, data_dir).links, with_zero=False), order, k)
     path = _out(spark, out_dir, "top_popular_links_script")
     write_key_values(top, path, "page", "in_degree")
     back = _pairs_back(spark, path, "in_degree")
     return number_small(back, [F.col("page").cast("string")]).select("position", "page", "in_degree")
 
 
+def league_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source, page, distance``: fewest links from each league page to every page it reaches."""
+    edges = _graph(spark, data_dir)[1].where("dst is not null").select(F.lit(0).alias("graph"), "src", "dst")
+    seeds = _league(spark, data_dir).select(F.lit(0).alias("graph"), F.col("page_id").alias("source"))
+    found = hop_distances(edges, "graph", seeds)
+    return found.select("source", F.col("destination").alias("page"), "distance")
+
+
 def league_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_degree`` of the league members with at least one inbound link."""
     _, edges = _graph(spark, data_dir)

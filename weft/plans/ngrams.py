@@ -71,6 +71,21 @@ def _first_distinct(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
     return top_k(ng.distinct_rows(pairs, ["word", "count1"]), order, n, "position")
 
 
+def ngram_word_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, occurrences, first_year, last_year, peak_year, peak_share`` of every word.
+
+    The peak is the year in which the word made up the largest share of all occurrences, the
+    earliest one if several are equal. Incomplete rows and rows without occurrences do not count.
+    """
+    rows = read_table(spark, data_dir, "ngrams").dropna().where("count2 > 0")
+    yearly = rows.groupBy("word", F.col("count1").alias("year")).agg(F.sum("count2").alias("n"))
+    totals = rows.groupBy(F.col("count1").alias("year")).agg(F.sum("count2").alias("total"))
+    shared = yearly.join(totals, "year").withColumn("share", F.col("n") / F.col("total"))
+    peak = F.max(F.struct("share", (-F.col("year")).alias("earlier")))
+    return shared.groupBy("word").agg(F.sum("n").alias("occurrences"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                                      (-peak["earlier"]).alias("peak_year"), peak["share"].alias("peak_share"))
+
+
 def ngram_first_distinct(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """``position, word, count1``: the first n distinct non-null pairs by word, then year."""
     return _first_distinct(spark, data_dir, n).select("position", "word", "count1")

@@ -62,6 +62,13 @@ def title_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_key_counts(spark, path, "word", "count")
 
 
+def title_word_counts_by_line_window(spark: SparkSession, data_dir: str, width: int = 10_000) -> DataFrame:
+    """``window_start, word, count`` of every non-stop word within ranges of ``width`` line numbers."""
+    tokens = drop_stop_words(tokenize(_titles(spark, data_dir), keep=("line_no",)), _stop_words(spark, data_dir))
+    start = (F.col("line_no") - F.pmod("line_no", F.lit(width))).cast("bigint")
+    return tokens.groupBy(start.alias("window_start"), "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def title_word_counts_punct_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count`` when only punctuation splits, so pieces keep their spaces and are not trimmed."""
     return word_count(kept_pieces(spark, data_dir))

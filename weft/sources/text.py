@@ -38,10 +38,13 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False,
 
 
 def write_key_values(df: DataFrame, path: str, key: str, value: str | None = None) -> None:
-    """Write ``key<TAB>value`` lines, or bare key lines when ``value`` is None."""
+    """Write ``key<TAB>value`` lines, or bare key lines when ``value`` is None.
+
+    A null value leaves the field after the tab empty.
+    """
     cols = [F.col(key).cast("string")]
     if value is not None:
-        cols.append(F.col(value).cast("string"))
+        cols.append(F.coalesce(F.col(value).cast("string"), F.lit("")))
     df.select(F.concat_ws("\t", *cols).alias("value")).write.mode("error").text(path)
 
 
@@ -49,12 +52,12 @@ def read_key_counts(spark: SparkSession, path: str, key: str = "key",
                     value: str = "count") -> DataFrame:
     """Read ``key<TAB>count`` lines back; the count is the text after the last tab.
 
-    Only LF ends a line, so a key holding a carriage return survives the round trip.
+    An empty count is null. Only LF ends a line, so a key holding a carriage return survives the round trip.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     count = F.substring_index("value", "\t", -1)
     head = F.expr("left(value, length(value) - length(substring_index(value, '\t', -1)) - 1)")
-    return lines.select(head.alias(key), count.cast("bigint").alias(value))
+    return lines.select(head.alias(key), F.nullif(count, F.lit("")).cast("bigint").alias(value))
 
 
 def read_value_list(spark: SparkSession, path: str, split_spaces: bool = False) -> DataFrame:
