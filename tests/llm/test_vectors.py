@@ -62,6 +62,20 @@ def test_nearest_recall_and_exact_scores(spark):
     assert hits >= 0.9 * asked
 
 
+def test_every_query_meets_every_block(spark):
+    rng = np.random.default_rng(9)
+    df = spark.createDataFrame([(i, [float(x) for x in rng.standard_normal(8)]) for i in range(500)], "id long, vector array<double>")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = neighbours.nearest(df, df.where("id % 5 = 0"), block_rows=40, share=1.0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    true = cosines([r["vector"] for r in df.orderBy("id").collect()])
+    want = {(q, k + 1, int(i)) for q in range(0, 500, 5) for k, i in enumerate([i for i in np.argsort(-true[q]) if i != q][:5])}
+    assert {(r["query_id"], r["rank"], r["id"]) for r in got} == want
+
+
 def test_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0]), (3, [0.0, 0.0])], "id long, vector array<float>")
     assert [(r["rank"], r["id"]) for r in neighbours.nearest(df, df.where("id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]

@@ -85,10 +85,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 24,
         kept = df.select(F.col("id").alias("id"), F.col("vector").alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector")))
         return kept.withColumn("size", F.size("vector")), max(1, -(-kept.count() // block_rows))
 
+    def numbers(n):
+        # As wide as the hashed numbers: grouping both sides by keys of unlike width would keep them apart.
+        return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
+
     data, blocks = dealt(vectors)
     asked, groups = dealt(queries)
-    data = data.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    asked = asked.withColumn("group", F.pmod(F.xxhash64("id", "vector"), F.lit(groups))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    data = data.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).withColumn("group", F.explode(numbers(groups)))
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("id", "vector"), F.lit(groups))).withColumn("block", F.explode(numbers(blocks)))
 
     def search(here: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
