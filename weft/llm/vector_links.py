@@ -29,11 +29,11 @@ BEAM = 16
 
 
 def cluster_centres(sample: pd.DataFrame, sizes: dict, seed: int = 5) -> dict:
-    """Unit centres for each group, about one for ``SHARD_ROWS`` of its vectors, by spherical k-means."""
+    """Unit centres for each group, one for ``SHARD_ROWS`` vectors but no fewer than overlap, by spherical k-means."""
     centres = {}
     for key, part in sample.groupby(["label", "size"]):
         rows = unit_rows(part["vector"])
-        count = min(len(rows), max(1, round(sizes[key] / SHARD_ROWS)))
+        count = min(len(rows), max(OVERLAP, round(sizes[key] / SHARD_ROWS)))
         means = rows[np.random.default_rng(seed).choice(len(rows), count, replace=False)]
         for _ in range(5):
             near = (rows @ means.T).argmax(1)
@@ -70,34 +70,46 @@ def pruned_graph(rows: np.ndarray, slack: float = 1.2, seed: int = 7) -> list[np
     return lists
 
 
-def in_range(query: np.ndarray, rows: np.ndarray, lists: list[np.ndarray], starts: list[int], least: float) -> np.ndarray:
+def in_range(query: np.ndarray, rows: np.ndarray, lists: np.ndarray, starts: list[int], least: float) -> np.ndarray:
     """Rows of cosine ``least`` or more that a greedy search reaches.
 
-    Visits the nearest row not yet visited while it is among the ``BEAM`` nearest seen or in range.
+    ``lists`` has a row of neighbours for each row, filled up with ``len(rows)``. All rows in range
+    are expanded at once; with none left, the nearest other row is, while it is among the ``BEAM``
+    nearest seen.
     """
-    seen = np.zeros(len(rows), bool)
+    seen = np.zeros(len(rows) + 1, bool)
+    seen[-1] = True
     ahead: list[tuple[float, int]] = []
     best: list[float] = []
-    found: list[int] = []
+    found = []
     fresh = np.unique(starts)
     while True:
+        close = fresh[:0]
         if len(fresh):
             seen[fresh] = True
             near = rows[fresh] @ query
-            found += fresh[near >= least].tolist()
-            for s, r in zip(near.tolist(), fresh.tolist()):
-                if len(best) < BEAM or s > best[0] or s >= least:
-                    heapq.heappush(ahead, (-s, r))
+            close = fresh[near >= least]
+            found.append(close)
+            bound = best[0] if len(best) == BEAM else -2.0
+            for i in np.flatnonzero(near > bound).tolist():
+                s = float(near[i])
+                if len(best) < BEAM:
                     heapq.heappush(best, s)
-                    if len(best) > BEAM:
-                        heapq.heappop(best)
-        if not ahead:
-            break
-        s, r = heapq.heappop(ahead)
-        if -s < best[0] and -s < least:
-            break
-        fresh = lists[r][~seen[lists[r]]]
-    return np.array(found, np.int64)
+                elif s > best[0]:
+                    heapq.heapreplace(best, s)
+                if s < least:
+                    heapq.heappush(ahead, (-s, int(fresh[i])))
+        if len(close):
+            fresh = np.unique(lists[close])
+        else:
+            if not ahead:
+                break
+            s, r = heapq.heappop(ahead)
+            if -s < best[0]:
+                break
+            fresh = lists[r]
+        fresh = fresh[~seen[fresh]]
+    return np.concatenate(found)
 
 
 def _spanning(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -167,7 +179,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
             return pd.DataFrame({"a": [], "b": [], "n": []})
         keys, rows, copies = here["key"].to_numpy(), unit_rows(here["vector"]), here["copies"].to_numpy()
         at = {k: i for i, k in enumerate(keys.tolist())}
-        near = [np.array([at[x] for x in found if x in at], np.int64) for found in here["near"]]
+        near = np.full((len(here), int(here["near"].str.len().max())), len(here), np.int64)
+        for i, found in enumerate(here["near"]):
+            inside = [at[x] for x in found.tolist() if x in at]
+            near[i, :len(inside)] = inside
         medoid = int((rows @ rows.mean(0)).argmax())
         cluster = here["cluster"].iloc[0]
         others = np.stack(here["clusters"])
