@@ -138,8 +138,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     counts the other rows linked directly, component_id is the smallest id that links lead to, and
     kept tells whether it is the row's own. Null and zero vectors, and those with null or
     non-finite components, link with nothing; equal vectors are folded before the search. The
-    clusters are fitted on a hash sample of about ``SAMPLE_ROWS`` vectors. A cluster with more
-    rows than a shard holds is split, and all its vectors then search every piece.
+    clusters are fitted on a hash sample of about ``SAMPLE_ROWS`` vectors. A cluster with over
+    twice the rows expected is split, and all its vectors then search every piece.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -164,7 +164,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     placed = (folded.select("key", "vector", "label", "copies", "size")
               .mapInPandas(assign, "key long, vector array<double>, label string, copies long, size int, clusters array<int>")
               .withColumn("cluster", F.explode("clusters")))
-    pieces = placed.groupBy(*shard[:3]).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("pieces"))
+    pieces = placed.groupBy(*shard[:3]).agg(F.ceil(F.count("*") / (2 * OVERLAP * SHARD_ROWS)).alias("pieces"))
     members = placed.join(pieces, shard[:3]).withColumn("piece", F.pmod("key", "pieces")).checkpoint()
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
@@ -183,12 +183,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         for i, found in enumerate(here["near"]):
             inside = [at[x] for x in found.tolist() if x in at]
             near[i, :len(inside)] = inside
-        medoid = int((rows @ rows.mean(0)).argmax())
+        # Rows spread over the shard help to reach dense groups that few others link to.
+        entries = [int((rows @ rows.mean(0)).argmax()), *range(0, len(rows), 64)]
         cluster = here["cluster"].iloc[0]
         others = np.stack(here["clusters"])
         counts, pairs = [], []
         for key, query, own in zip(asked["key"].tolist(), unit_rows(asked["vector"]), asked["clusters"]):
-            found = in_range(query, rows, near, [medoid, at.get(key, medoid)], least)
+            found = in_range(query, rows, near, [*entries, at.get(key, entries[0])], least)
             found = found[keys[found] != key]
             # A pair that shares two clusters is counted in the first of them only.
             earlier = [c for c in own if c < cluster]
