@@ -113,10 +113,12 @@ def restored_words(text: str | None, restore_one) -> str:
 
 def sample_labelled(labelled: DataFrame, per_class: int) -> DataFrame:
     """``text, toxic`` of up to ``per_class`` different texts of either label, chosen by hash."""
-    texts = (labelled.where("text is not null and toxic in (0, 1)").groupBy(F.xxhash64("text").alias("h"))
-             .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
-    picks = [texts.where(F.col("toxic") == c).orderBy("h").limit(per_class) for c in (0, 1)]
-    return picks[0].union(picks[1]).select("text", "toxic")
+    texts = labelled.where("text is not null and toxic in (0, 1)").select(F.xxhash64("text").alias("h"), "text", "toxic")
+    labels = texts.groupBy("h").agg(F.max("toxic").alias("label"))
+    # Only hashes are ranked; texts follow for the chosen ones.
+    picks = [labels.where(F.col("label") == c).orderBy("h").limit(per_class) for c in (0, 1)]
+    return (texts.join(picks[0].union(picks[1]), "h").groupBy("h").agg(F.first("text").alias("text"), F.first("label").alias("toxic"))
+            .select("text", "toxic"))
 
 
 def letter_words(sample: DataFrame, keep: int = 50_000) -> Counter:
