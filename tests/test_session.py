@@ -1,4 +1,6 @@
-from weft.session import LARGE_INPUT_CONF, checkpoint_root, materialize, scratch_path, stage
+import pytest
+
+from weft.session import LARGE_INPUT_CONF, checkpoint_root, materialize, scratch_path
 
 
 def test_shared_folder_and_scratch_paths(spark):
@@ -8,16 +10,25 @@ def test_shared_folder_and_scratch_paths(spark):
     assert a != b and a.startswith(root.rstrip("/"))
 
 
-def test_stage_and_materialize_keep_rows_and_cut_lineage(spark):
+def test_materialize_keeps_rows_and_cuts_lineage(spark):
     df = spark.range(100).selectExpr("id", "id * 2 AS twice").where("id % 3 = 0")
-    staged = stage(df, "t")
-    assert sorted(tuple(r) for r in staged.collect()) == sorted(tuple(r) for r in df.collect())
-    assert "Range" not in staged._jdf.queryExecution().optimizedPlan().toString()
     kept = materialize(df)
-    assert kept.count() == df.count()
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(tuple(r) for r in df.collect())
     assert "Range" not in kept._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_large_input_preset_sizes_partitions():
     assert LARGE_INPUT_CONF["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
     assert int(LARGE_INPUT_CONF["spark.sql.shuffle.partitions"]) >= 10000
+
+
+def test_cluster_needs_a_shared_folder():
+    class Context:
+        master = "spark://head:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    session = type("Session", (), {"sparkContext": Context(), "conf": {"spark.sql.warehouse.dir": "file:/srv/warehouse"}})()
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)

@@ -49,14 +49,36 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             .drop("_part", "_row", "_offset"))
 
 
+def with_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows of each key 1..n by ``order``, with the interval in which each is current.
+
+    Adds ``version``, ``valid_to`` (the next row's ``order[0]``, null for the last row) and
+    ``is_current``. Rows are range-sorted by key and order and checkpointed, so a hot key spreads
+    over partitions. Windows run within one partition's share of a key; what lies before and
+    after it comes from a table of those shares.
+    """
+    share = ["_part", *key]
+    tagged = materialize(df.orderBy(*key, *order)).withColumn("_part", F.spark_partition_id())
+    shares = tagged.groupBy(*share).agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_first"))
+    along = Window.partitionBy(*key).orderBy("_part")
+    around = shares.select(*share, (F.sum("_n").over(along) - F.col("_n")).alias("_before"), F.lead("_first").over(along).alias("_next"))
+    within = Window.partitionBy(*share).orderBy(*order)
+    numbered = (tagged.withColumn("_row", F.row_number().over(within))
+                .withColumn("_after", F.lead(F.struct(*order)).over(within)).join(around, share))
+    after = F.coalesce("_after", "_next")
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_row")).alias("version"),
+                           after[order[0]].alias("valid_to"), after.isNull().alias("is_current"))
+
+
 def rank_by_histogram(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
-    """Competition rank from 0: for each row, the number of rows with a strictly smaller value.
+    """Competition rank from 0: for each row, the number of rows with a strictly smaller ``value``.
 
-    Counts per distinct value form a histogram whose running sum gives the rank. The
-    histogram has at most one row per distinct value, so only it goes through the
-    unpartitioned window; the join back is a plain equi-join.
+    ``value`` must be a count of things, such as links to a page. Counts per distinct value form a
+    histogram whose running sum gives the rank. k distinct counts need at least k * (k - 1) / 2
+    things, so even ten trillion links give fewer than five million histogram rows, which are
+    broadcast; the ranked rows are not shuffled.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranks = hist.select(
         value, (F.sum("_n").over(Window.orderBy(value)) - F.col("_n")).alias(rank_col))
-    return df.join(ranks, value)
+    return df.join(F.broadcast(ranks), value)

@@ -2,8 +2,8 @@
 
 A table is a DataFrame ``row_key string`` plus one struct column per family whose fields
 are the family's qualifiers; a family without declared qualifiers is a
-``map<string,string>``. Updates work on cells ``(row_key, family, qualifier, value)`` with an
-ordering: per cell the value with the greatest ordering wins, which is put semantics.
+``map<string,string>``. A put writes one cell ``(row_key, family, qualifier, value)``; per cell the
+latest put wins.
 """
 
 from __future__ import annotations
@@ -62,39 +62,40 @@ def create_table(spark: SparkSession, path: str, families: Families, key: str =
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(table: DataFrame, path: str, key: str = "row_key") -> None:
-    """Write a table version with rows range-partitioned and sorted by key.
+def by_key(table: DataFrame, key: str = "row_key") -> DataFrame:
+    """The table range-partitioned and sorted by key.
 
-    Key order within and across files lets a key lookup skip row groups by their
-    min/max statistics.
+    Written in this order, files and row groups can be skipped by their min/max statistics
+    when a key is looked up.
     """
-    table.repartitionByRange(key).sortWithinPartitions(key).write.mode("error").parquet(path)
+    return table.repartitionByRange(key).sortWithinPartitions(key)
 
 
-def cells_of_rows(rows: DataFrame, cells: Sequence[Cell], order: Column, key: str = "row_key") -> DataFrame:
-    """Cells written by flat rows: one per non-null column, each carrying ``order``."""
-    entries = F.array(*[F.struct(F.lit(c.family).alias("family"), F.lit(c.qualifier).alias("qualifier"),
-                                 F.col(c.column).cast("string").alias("value")) for c in cells])
-    exploded = rows.select(F.col(key).alias("row_key"), order.alias("ord"), F.inline(entries))
-    return exploded.where(F.col("value").isNotNull())
+def latest_rows(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """``row_key`` and ``columns`` of each key's row with the greatest ``order``; null orders come first."""
+    best = rows.groupBy("row_key").agg(F.max(F.struct(order, *columns)).alias("row"))
+    return best.select("row_key", *[F.col("row")[c].alias(c) for c in columns])
 
 
-def cells_of_table(table: DataFrame, cells: Sequence[Cell], order: Column, key: str = "row_key") -> DataFrame:
-    """Cells stored in a table, each carrying ``order``."""
-    flat = table.select(F.col(key).alias("row_key"),
-                        *[F.col(f"{c.family}.{c.qualifier}").alias(c.column) for c in cells])
-    return cells_of_rows(flat, cells, order)
+def with_puts(rows: DataFrame, order: str, puts: DataFrame, put_order: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
+    """One row per key: its latest row, each cell overridden by the cell's latest put.
 
-
-def latest_cells(cells: DataFrame, columns: Sequence[Cell]) -> DataFrame:
-    """One row per key with the winning value of each listed cell, null when never written.
-
-    A single aggregation keyed on the row key keeps, per requested cell, the value with the
-    greatest ordering; partial aggregation folds a hot key's cells inside each task.
+    ``rows`` holds ``row_key``, ``order`` and some of the cells as columns, ``puts`` holds
+    ``row_key, family, qualifier, value`` and ``put_order``. Puts with a null value supply nothing, and
+    a cell never written is null. Rows and puts meet in a single aggregation, which folds a
+    hot key's writes inside each task and runs on a stream as well.
     """
-    aggs = [F.expr(f"max_by(value, ord) FILTER (WHERE family = '{c.family}' AND qualifier = '{c.qualifier}')")
-            .alias(c.column) for c in columns]
-    return cells.groupBy("row_key").agg(*aggs)
+    stored = [c.column for c in cells if c.column in rows.columns]
+    whole = rows.select("row_key", F.struct(order, *stored).alias("row"))
+    single = puts.where(F.col("value").isNotNull()).select(
+        "row_key", "family", "qualifier", F.struct(*put_order, "value").alias("put"))
+    latest = [F.max(F.when((F.col("family") == c.family) & (F.col("qualifier") == c.qualifier), F.col("put")))
+              .alias(f"put_{c.column}") for c in cells]
+    merged = (whole.unionByName(single, allowMissingColumns=True).groupBy("row_key")
+              .agg(F.max("row").alias("row"), *latest))
+    return merged.select("row_key", *[
+        F.coalesce(F.col(f"put_{c.column}")["value"], *([F.col("row")[c.column]] if c.column in stored else []))
+        .alias(c.column) for c in cells])
 
 
 def to_table(flat: DataFrame, families: Mapping[str, Sequence[str]], key: str = "row_key") -> DataFrame:

@@ -73,3 +73,32 @@ def count_statistics(values: DataFrame, col: str = "count", center: str = "exact
         "CAST(s AS BIGINT) AS Sum", "CAST(lo AS BIGINT) AS Min", "CAST(hi AS BIGINT) AS Max",
         f"CAST(CASE WHEN n > 0 THEN {var} END AS BIGINT) AS Var")
     return wide.unpivot([], list(STATISTICS), "statistic", "value")
+
+
+def word_weights(tokens: DataFrame, lines: int) -> DataFrame:
+    """``word, line_no, occurrences, weight``: how strongly each of ``lines`` lines holds each word.
+
+    The weight is occurrences * ln(lines / lines with the word), so a word found everywhere weighs 0.
+    """
+    held = tokens.groupBy("word", "line_no").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("_lines"))
+    weight = F.col("occurrences") * F.log(F.lit(lines) / F.col("_lines"))
+    return held.join(spread, "word").select("word", "line_no", "occurrences", weight.alias("weight"))
+
+
+def word_pairs(tokens: DataFrame, lines: int, min_lines: int = 2) -> DataFrame:
+    """``word_a, word_b, lines, lift``: words that at least ``min_lines`` lines hold together.
+
+    ``tokens`` holds ``line_no, word``. The lift is how many times more lines hold both words than would by
+    chance. Words of fewer than ``min_lines`` lines are dropped before pairing, and pairs are
+    counted inside each task before they are shuffled.
+    """
+    held = tokens.select("line_no", "word").distinct()
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_lines)
+    words = held.join(spread.select("word"), "word").groupBy("line_no").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    first = words.select("words", F.posexplode("words").alias("at", "word_a"))
+    pairs = first.select("word_a", F.explode(F.expr("slice(words, at + 2, size(words))")).alias("word_b"))
+    counts = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_lines)
+    both = (counts.join(spread.select(F.col("word").alias("word_a"), F.col("n").alias("a")), "word_a")
+            .join(spread.select(F.col("word").alias("word_b"), F.col("n").alias("b")), "word_b"))
+    return both.select("word_a", "word_b", "lines", (F.col("lines") * F.lit(float(lines)) / (F.col("a") * F.col("b"))).alias("lift"))

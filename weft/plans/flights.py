@@ -58,6 +58,16 @@ def one_stop_connection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.connection_totals(_flights(spark, data_dir))
 
 
+def flight_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly punctuality of each airline at each departure airport: counts, mean and median delays."""
+    return fl.delay_report(_flights(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connection route: the connections its schedule offers and how many were missed."""
+    return fl.missed_connections(_flights(spark, data_dir))
+
+
 # DuckDB statements over the view ``flights``.
 def _times(normalize: bool) -> str:
     m = "((scheduled_departure // 100) * 60 + scheduled_departure % 100)"
@@ -97,3 +107,19 @@ ONE_STOP_CONNECTION_DELAYS_SQL = (
     f"avg(CASE WHEN stop_over_departure_delay > 0 THEN 1 ELSE 0 END)::DOUBLE AS late_departure_share "
     f"FROM ({_pairs(True, True, 'AND a.origin_airport <> b.destination_airport', layover=True)}) "
     f"GROUP BY airline, origin_airport, stopover_airport, destination_airport")
+FLIGHT_DELAY_REPORT_SQL = (
+    "SELECT year, month, airline, origin_airport, count(*) AS flights, count(*) FILTER (cancelled = 1) AS cancelled, "
+    "count(*) FILTER (diverted = 1) AS diverted, avg(departure_delay), avg(arrival_delay), median(arrival_delay) "
+    "FROM (SELECT DISTINCT * FROM flights) GROUP BY year, month, airline, origin_airport")
+_PLANNED = (
+    "SELECT *, dep + scheduled_time + shift AS arr, dep + departure_delay AS act_dep, "
+    "dep + departure_delay + elapsed_time + shift AS act_arr FROM (SELECT *, "
+    "1440 * (try_cast(year || '-' || month || '-' || day AS DATE) - DATE '1970-01-01') + clock AS dep, "
+    "(((scheduled_arrival // 100) * 60 + scheduled_arrival % 100 - (clock + scheduled_time) % 1440 + 720) % 1440 + 1440) "
+    "% 1440 - 720 AS shift FROM (SELECT DISTINCT *, (scheduled_departure // 100) * 60 + scheduled_departure % 100 AS clock "
+    "FROM flights))")
+MISSED_CONNECTIONS_SQL = (
+    f"WITH f AS ({_PLANNED}) SELECT a.airline, a.origin_airport, a.destination_airport, b.destination_airport, "
+    f"count(*), count(*) FILTER (a.cancelled = 1 OR a.diverted = 1 OR b.cancelled = 1 OR b.diverted = 1 "
+    f"OR b.act_dep < a.act_arr) FROM f a JOIN f b ON a.airline = b.airline AND a.destination_airport = b.origin_airport "
+    f"AND a.origin_airport <> b.destination_airport AND b.dep - a.arr BETWEEN 60 AND 180 GROUP BY ALL")

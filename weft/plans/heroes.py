@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import wide
-from weft.operators.ordering import with_position
+from weft.operators.ordering import with_position, with_versions
 from weft.session import scratch_path
-from weft.sources.tables import read_table
+from weft.sources.tables import read_current, read_table, replace_table
 
 FIELDS = ("row_key", "hero", "power", "name", "xp", "color")
 HERO_FAMILIES = {"personal": ("hero", "power"), "professional": ("name", "xp"), "custom": ("color",)}
@@ -41,10 +41,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Load parsed rows into ``table``: stored cells lose to any loaded line, later lines win."""
-    stored = wide.cells_of_table(table, HERO_CELLS, F.struct(F.lit(0).alias("p"), F.lit(0).cast("bigint").alias("n")))
-    loaded = wide.cells_of_rows(rows, HERO_CELLS, F.struct(F.lit(1).alias("p"), F.col("line_no").alias("n")))
-    return wide.to_table(wide.latest_cells(stored.unionByName(loaded), HERO_CELLS), HERO_FAMILIES)
+    """Load parsed rows into ``table``: stored rows lose to any loaded line, later lines win."""
+    stored = wide.flatten(table, HERO_CELLS).withColumn("line_no", F.lit(None).cast("bigint"))
+    return wide.to_table(wide.latest_rows(stored.unionByName(rows), "line_no", CELL_NAMES), HERO_FAMILIES)
 
 
 def heroes_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +76,10 @@ def hero_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Create tables ``powers`` and an empty ``food``, load the lines into ``powers`` and read it back."""
     base = out_dir.rstrip("/") if out_dir else scratch_path(spark, "heroes")
     wide.create_table(spark, f"{base}/food", FOOD_FAMILIES)
-    created = wide.create_table(spark, f"{base}/powers/v0", HERO_FAMILIES)
-    loaded = load_rows(created, parse_hero_lines(_lines(spark, data_dir)).rows)
-    wide.write_table(loaded, f"{base}/powers/v1")
-    return spark.read.parquet(f"{base}/powers/v1")
+    created = spark.createDataFrame([], wide.table_schema(HERO_FAMILIES))
+    replace_table(created, f"{base}/powers")
+    loaded = load_rows(read_current(spark, f"{base}/powers"), parse_hero_lines(_lines(spark, data_dir)).rows)
+    return spark.read.parquet(replace_table(wide.by_key(loaded), f"{base}/powers"))
 
 
 def hero_flat_view(spark: SparkSession, data_dir: str, view: str = "powers_flat") -> DataFrame:
@@ -109,29 +108,44 @@ def hero_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select("position", "row_key", *CELL_NAMES)
 
 
-def upsert_cells(table: DataFrame, puts: DataFrame) -> DataFrame:
-    """Apply cell puts to a table: per cell the put with the greatest (put_ts, put_id) wins.
+def upsert_lines(rows: DataFrame, puts: DataFrame) -> DataFrame:
+    """``row_key`` and seven cells: each key's last parsed line, overridden by the latest put of each cell.
 
-    Puts with a null value supply nothing. Stored cells rank below every put; a key seen
-    only in puts becomes a row holding its put cells. Copies of a put tie with themselves,
-    so they need no separate removal.
+    Puts rank by (put_ts, put_id). Copies of a put tie with themselves, so they need no removal.
     """
-    stored = wide.cells_of_table(table, HERO_CELLS, F.struct(
-        F.lit(0).alias("p"), F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(0).cast("bigint").alias("id")))
-    written = puts.where(F.col("value").isNotNull()).select(
-        "row_key", F.struct(F.lit(1).alias("p"), F.col("put_ts").cast("timestamp_ntz").alias("ts"),
-                            F.col("put_id").alias("id")).alias("ord"),
-        "family", "qualifier", "value")
-    return wide.latest_cells(stored.unionByName(written), PUT_CELLS)
+    return wide.with_puts(rows, "line_no", puts, ["put_ts", "put_id"], PUT_CELLS)
+
+
+def upsert_cells(table: DataFrame, puts: DataFrame) -> DataFrame:
+    """``upsert_lines`` for a stored table."""
+    return upsert_lines(wide.flatten(table, HERO_CELLS).withColumn("line_no", F.lit(0)), puts)
 
 
 def hero_cell_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``row_key`` and seven cells after applying the puts; written as a new table version."""
-    puts = read_table(spark, data_dir, "power_puts")
-    merged = upsert_cells(heroes_table(spark, data_dir), puts)
-    path = f"{out_dir.rstrip('/')}/powers/v2" if out_dir else scratch_path(spark, "powers-upserted")
-    wide.write_table(merged, path)
-    return spark.read.parquet(path).select("row_key", *[c.column for c in PUT_CELLS])
+    """``row_key`` and seven cells after applying the puts; written as a new version of table ``upserted``."""
+    merged = upsert_lines(parse_hero_lines(_lines(spark, data_dir)).rows, read_table(spark, data_dir, "power_puts"))
+    base = out_dir.rstrip("/") if out_dir else scratch_path(spark, "heroes")
+    return spark.read.parquet(replace_table(wide.by_key(merged), f"{base}/upserted"))
+
+
+CELL = ["row_key", "family", "qualifier"]
+
+
+def hero_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_key, family, qualifier, version, value, valid_from, valid_to, is_current`` of every cell write.
+
+    A cell's lines come first, by line number and without a time, then its puts by time.
+    """
+    rows = parse_hero_lines(_lines(spark, data_dir)).rows
+    entries = F.array(*[F.struct(F.lit(c.family).alias("family"), F.lit(c.qualifier).alias("qualifier"),
+                                 F.col(c.column).alias("value")) for c in HERO_CELLS])
+    loaded = rows.select("row_key", F.inline(entries), F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                         F.col("line_no").alias("write_no"))
+    puts = read_table(spark, data_dir, "power_puts").where("value is not null").dropDuplicates(["put_id"])
+    written = puts.select(*CELL, "value", F.col("put_ts").cast("timestamp_ntz").alias("valid_from"),
+                          F.col("put_id").alias("write_no"))
+    found = with_versions(loaded.unionByName(written), CELL, ["valid_from", "write_no"])
+    return found.select(*CELL, "version", "value", "valid_from", "valid_to", "is_current")
 
 
 def same_color_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +194,14 @@ HERO_TABLE_SCAN_SQL = (f"SELECT CAST(row_number() OVER (ORDER BY row_key) AS INT
 HERO_CELL_UPSERT_SQL = (
     f"SELECT k.row_key, {', '.join(_cell(c.family, c.qualifier, c.column) for c in PUT_CELLS)} "
     f"FROM (SELECT row_key FROM ({_TABLE}) UNION SELECT row_key FROM ({_PUT_WINNERS})) k")
+_WRITES = " UNION ALL ".join(
+    [f"SELECT row_key, '{c.family}' AS family, '{c.qualifier}' AS qualifier, {c.column} AS value, "
+     f"NULL::TIMESTAMP AS valid_from, line_no AS write_no FROM ({_PARSE})" for c in HERO_CELLS]
+    + ["SELECT DISTINCT row_key, family, qualifier, value, put_ts::TIMESTAMP, put_id FROM power_puts WHERE value IS NOT NULL"])
+HERO_CELL_VERSIONS_SQL = (
+    f"SELECT row_key, family, qualifier, row_number() OVER w AS version, value, valid_from, "
+    f"lead(valid_from) OVER w AS valid_to, lead(true) OVER w IS NULL AS is_current FROM ({_WRITES}) "
+    f"WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY valid_from NULLS FIRST, write_no)")
 SAME_COLOR_PAIRS_SQL = (f"SELECT a.name, a.power, b.name AS name1, b.power AS power1, a.color FROM ({_TABLE}) a "
                         f"JOIN ({_TABLE}) b ON a.color = b.color AND a.name <> b.name")
 SAME_POWER_HERO_PAIRS_SQL = (f"SELECT a.name AS Name1, b.name AS Name2, a.power AS Power FROM "

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import routes as rt
 from weft.session import scratch_path
-from weft.sources.tables import read_current, read_table, replace_table
+from weft.sources.tables import read_table, replace_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,7 @@ def refresh_distances(requests: DataFrame) -> DataFrame:
 def route_distance_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The stored distance table after all requests: a new version replaces the table as a whole."""
     table = table_dir or scratch_path(spark, "route_distances")
-    replace_table(refresh_distances(_requests(spark, data_dir)), table)
-    return read_current(spark, table)
+    return spark.read.parquet(replace_table(refresh_distances(_requests(spark, data_dir)), table))
 
 
 def answer_asks(requests: DataFrame, asks: DataFrame) -> DataFrame:

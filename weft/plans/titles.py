@@ -14,11 +14,12 @@ from weft.operators.ordering import number_small
 from weft.operators.sampling import gather_lines, sample_indexes
 from weft.operators.sketches import distinct_estimate, heavy_hitters
 from weft.operators.words import (clean_stop_words, count_statistics, drop_stop_words,
-                                  punct_pieces, tokenize, top_words, word_count)
+                                  punct_pieces, tokenize, top_words, word_count,
+                                  word_pairs, word_weights)
 from weft.plans import duck
 from weft.session import scratch_path
 from weft.sources.tables import read_table
-from weft.sources.text import read_key_counts, write_key_values
+from weft.sources.text import read_key_counts, read_lines, read_value_list, write_key_values
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,28 @@ def title_word_counts_by_line_window(spark: SparkSession, data_dir: str, width:
     return tokens.groupBy(start.alias("window_start"), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def title_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word_a, word_b, lines, lift``: non-stop words that at least two titles hold together."""
+    lines = _titles(spark, data_dir)
+    return word_pairs(drop_stop_words(tokenize(lines), _stop_words(spark, data_dir)), lines.count())
+
+
+def title_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``word, line_no, occurrences, weight``: which lines of a title file hold each non-stop word.
+
+    Titles and stop words are written as text files and read back, the titles with line numbers.
+    The index is written as a table sorted by word, so a search reads only the files of its words.
+    """
+    base = out_dir.rstrip("/") if out_dir else scratch_path(spark, "title-search")
+    _titles(spark, data_dir).orderBy("line_no").select("text").write.text(f"{base}/titles")
+    _stop_words(spark, data_dir).write.text(f"{base}/stop_words")
+    lines = read_lines(spark, f"{base}/titles", numbered=True, line_sep="\n")
+    stop_words = read_value_list(spark, f"{base}/stop_words", line_sep="\n").withColumnRenamed("value", "word")
+    index = word_weights(drop_stop_words(tokenize(lines), stop_words), lines.count())
+    index.repartitionByRange("word", "line_no").sortWithinPartitions("word", "line_no").write.parquet(f"{base}/index")
+    return spark.read.parquet(f"{base}/index")
+
+
 def title_word_counts_punct_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count`` when only punctuation splits, so pieces keep their spaces and are not trimmed."""
     return word_count(kept_pieces(spark, data_dir))
@@ -192,3 +215,13 @@ TOP_TITLE_STATISTICS_FLOORED_SQL = duck.statistics(
     f"SELECT count AS x FROM ({_top_sql(_COUNTS, 10, 'DESC')})", "floored")
 TOP_TITLE_STATISTICS_PUNCT_SPLIT_SQL = duck.statistics(
     f"SELECT count AS x FROM ({_top_sql(_PIECE_COUNTS, 10, 'ASC')})", "exact")
+_HELD = (f"SELECT line_no, word, count(*) AS n FROM (SELECT line_no, unnest({duck.word_tokens('text')}) AS word FROM titles) "
+         f"WHERE word NOT IN ({duck.STOP_WORDS}) GROUP BY line_no, word")
+TITLE_SEARCH_INDEX_SQL = (
+    f"WITH h AS ({_HELD}) SELECT word, line_no, n, n * ln((SELECT count(*) FROM titles) / count(*) OVER (PARTITION BY word)) "
+    f"FROM h")
+TITLE_WORD_PAIRS_SQL = (
+    f"WITH h AS ({_HELD}), s AS (SELECT word, count(*) AS n FROM h GROUP BY word), "
+    f"p AS (SELECT a.word AS word_a, b.word AS word_b, count(*) AS lines FROM h a JOIN h b ON a.line_no = b.line_no "
+    f"AND a.word < b.word GROUP BY ALL HAVING count(*) > 1) SELECT word_a, word_b, lines, "
+    f"lines * (SELECT count(*) FROM titles)::DOUBLE / (x.n * y.n) FROM p JOIN s x ON x.word = word_a JOIN s y ON y.word = word_b")

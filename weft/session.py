@@ -48,8 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder that holds checkpoints and intermediate tables of this session.
 
     The cluster names it in ``spark.checkpoint.dir``. Where no checkpoint folder is set,
-    one is registered under the session's warehouse directory, which is shared storage
-    on a cluster.
+    one is registered under the session's warehouse directory; on a cluster that must not
+    be a local disk, which other machines cannot read.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,7 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share; {warehouse} is on a local disk")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -79,14 +82,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
-
-
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
-
-    One job computes the rows; later plans see a file scan, so lineage and plan size stay
-    bounded however many stages build on each other.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)

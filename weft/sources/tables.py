@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +31,7 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a table written with ``replace_table``."""
-    versions = spark.read.parquet(table_dir)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    """The newest version of a table written with ``replace_table``, found by folder name alone."""
+    files = spark.read.parquet(table_dir).inputFiles()
+    newest = max(re.search(r"/version=(\d+)/", f).group(1) for f in files)
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={newest}")

@@ -60,9 +60,10 @@ def read_key_counts(spark: SparkSession, path: str, key: str = "key",
     return lines.select(head.alias(key), F.nullif(count, F.lit("")).cast("bigint").alias(value))
 
 
-def read_value_list(spark: SparkSession, path: str, split_spaces: bool = False) -> DataFrame:
+def read_value_list(spark: SparkSession, path: str, split_spaces: bool = False,
+                    line_sep: str | None = None) -> DataFrame:
     """A lookup list with one value per line, or several per line separated by spaces."""
-    lines = spark.read.text(path)
+    lines = read_lines(spark, path, line_sep=line_sep).select(F.col("text").alias("value"))
     if split_spaces:
         lines = lines.select(F.explode(F.split("value", " +")).alias("value"))
     return lines.where(F.col("value") != "").distinct()

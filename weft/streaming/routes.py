@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -26,28 +28,39 @@ ANSWER_SCHEMA = StructType([StructField("ask_id", LongType()), StructField("chan
                             StructField("request_id", LongType()), StructField("distance", IntegerType())])
 
 
+@contextmanager
+def kept(batch: DataFrame):
+    """A micro-batch held while its sink reads it more than once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def stream_refresh(requests: DataFrame, run: StreamRun, available_now: bool = True):
     """Track each channel's latest graph; when it changes, store the new graph's distances.
 
     The streaming aggregation keeps the greatest (received_at, request_id) per channel, so
-    a late, older request changes nothing. Each micro-batch computes distances only for
-    the channels whose latest graph changed.
+    a late, older request changes nothing. The state also notes in which micro-batch the
+    latest graph came in (``-millis``, so that the first of equal copies counts); only channels
+    whose latest graph came in with the current one are passed on.
     """
     spark = requests.sparkSession
     heads = run.store(spark, "heads", HEAD_SCHEMA)
     distances = run.store(spark, "distances", DISTANCE_SCHEMA)
+    now = -F.unix_millis(F.current_timestamp())
     latest = (requests.where(F.col("graph").isNotNull()).groupBy("channel_id")
               .agg(F.max(F.struct(F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-                                  "request_id", "graph")).alias("w"))
+                                  "request_id", "graph", now.alias("came"))).alias("w"))
+              .where(F.col("w.came") == now)
               .select("channel_id", "w.received_at", "w.request_id", "w.graph"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits every channel a batch touched; only changed heads need new distances.
-        known = heads.read(batch_id - 1).select("channel_id", "request_id")
-        changed = batch.join(known, ["channel_id", "request_id"], "left_anti")
-        heads.write(changed, batch_id)
-        dist = route_hop_distances(changed)
-        distances.write(changed.select("channel_id", "request_id").join(dist, "request_id"), batch_id)
+        with kept(batch) as changed:
+            heads.write(changed, batch_id)
+            found = route_hop_distances(changed)
+            distances.write(changed.select("channel_id", "request_id").join(found, "request_id"), batch_id)
 
     return run_update_stream(latest, run, sink, available_now), heads, distances
 
@@ -88,7 +101,7 @@ def stream_lookup(requests: DataFrame, asks: DataFrame, run: StreamRun, availabl
                     F.col("asked_at").cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("graph"),
                     "ask_id", "source", "destination"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame, batch_id: int) -> None:
         new_requests = batch.where("kind = 0").select("request_id", "channel_id", F.col("ts").alias("received_at"),
                                                       "graph")
         new_asks = batch.where("kind = 1").select("ask_id", "channel_id", F.col("ts").alias("asked_at"),
@@ -106,6 +119,10 @@ def stream_lookup(requests: DataFrame, asks: DataFrame, run: StreamRun, availabl
         reqs = req_store.read(batch_id).drop("batch").join(channels, "channel_id", "left_semi")
         answers.write(answer_asks(reqs, redo), batch_id)
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch):
+            answer(batch, batch_id)
+
     return run_update_stream(tagged, run, sink, available_now, mode="append"), answers
 
 
