@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql
-from weft.operators.flights import one_stop_connections, with_actual_minutes
+from tests.helpers import assert_matches_sql, assert_same_rows
+from weft.operators.flights import delay_report, missed_connections, one_stop_connections, with_actual_minutes
 from weft.plans import flights
 
 COLUMNS = ("year month day day_of_week airline flight_number tail_number origin_airport destination_airport "
@@ -73,3 +73,22 @@ def test_bucketed_join_equals_plain_band_join(spark, sf001):
                    & (F.col("b.departure_minute") - F.col("a.arrival_minute")).between(60, 180)).count()
     banded = one_stop_connections(spark.read.parquet(f"{sf001}/flights.parquet"), None, None).count()
     assert banded == plain
+
+
+def test_delay_report_counts_copies_once(spark):
+    rows = [flight(1, "SFO", "ORD", 1, 1, 800, 1400, delay=-4), flight(2, "SFO", "ORD", 1, 2, 800, 1400, delay=10),
+            flight(3, "SFO", "ORD", 1, 3, 800, 1400, delay=None, cancelled=1), flight(4, "SFO", "ORD", 2, 3, 800, 1400)]
+    report = delay_report(spark.createDataFrame(rows + rows[:2], SCHEMA)
+                          .withColumn("arrival_delay", F.when(F.col("flight_number") < 3, F.col("flight_number") * 5)))
+    assert_same_rows(report, [(2026, 1, "AA", "SFO", 3, 1, 0, 3.0, 7.5, 7.5), (2026, 2, "AA", "SFO", 1, 0, 0, 0.0, None, None)])
+
+
+def test_missed_connections_by_hand(spark):
+    # The first leg lands at 14:00 on 31 January, 200 minutes late in one case; seconds leave an hour or more later.
+    first = [flight(1, "SFO", "ORD", 1, 31, 800, 1400), flight(2, "SFO", "ORD", 1, 31, 800, 1400, delay=200)]
+    rows = [*first, first[0], flight(3, "ORD", "JFK", 1, 31, 1500, 1700), flight(4, "ORD", "JFK", 1, 31, 1700, 1900, cancelled=1),
+            flight(5, "ORD", "JFK", 1, 31, 1701, 1901), flight(6, "ORD", "SFO", 1, 31, 1500, 1700),
+            flight(7, "SFO", "ORD", 1, 31, 1700, 2300), flight(8, "ORD", "JFK", 2, 1, 30, 230, delay=None),
+            flight(9, "ORD", "JFK", 2, 30, 1500, 1700)]
+    found = missed_connections(spark.createDataFrame(rows, SCHEMA))
+    assert_same_rows(found, [("AA", "SFO", "ORD", "JFK", 5, 3)])

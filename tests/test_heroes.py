@@ -88,3 +88,24 @@ def test_line_parse_writes_rejects(spark, sf001, tmp_out):
     rejects = spark.read.parquet(f"{tmp_out}/rejects")
     assert rejects.columns == ["line_no", "line"] and rejects.count() > 0
     assert rows.join(rejects, "line_no").count() == 0
+
+
+def test_versions_of_a_hot_cell_reach_across_partitions(spark, tmp_out):
+    # Made-up puts: one cell takes nearly all of them, some at the same time, some delivered twice.
+    t = dt.datetime(2026, 1, 1)
+    puts = [(i, "hot", "custom", "color", str(i), t + dt.timedelta(hours=i // 2)) for i in range(4000)]
+    puts += [*puts[:50], (9000, "cold", "custom", "motto", "x", t), (9001, "cold", "custom", "motto", None, t)]
+    spark.createDataFrame(puts, "put_id bigint, row_key string, family string, qualifier string, value string, "
+                                "put_ts timestamp_ntz").repartition(8).write.parquet(f"{tmp_out}/power_puts.parquet")
+    spark.createDataFrame([(0, "hot,yes,glide,ash,5,teal")], "line_no bigint, line string").write.parquet(f"{tmp_out}/power_lines.parquet")
+    found = heroes.hero_cell_versions(spark, tmp_out)
+    color = found.where("row_key = 'hot' and qualifier = 'color'").orderBy("version").collect()
+    assert [(r.version, r.value) for r in color] == [(1, "teal")] + [(i + 2, str(i)) for i in range(4000)]
+    assert [r.valid_from for r in color[1:]] == [r.valid_to for r in color[:-1]] and color[0].valid_from is None
+    assert [r.is_current for r in color] == [False] * 4000 + [True] and color[-1].valid_to is None
+    assert_same_rows(found.where("row_key = 'cold'"), [("cold", "custom", "motto", 1, "x", t, None, True)])
+
+
+def test_each_upsert_writes_a_new_version(spark, sf001, tmp_out):
+    first = heroes.hero_cell_upsert(spark, sf001, out_dir=tmp_out)
+    assert_same_rows(heroes.hero_cell_upsert(spark, sf001, out_dir=tmp_out), first.collect())

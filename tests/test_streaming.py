@@ -46,10 +46,11 @@ def lost_in_batch_one(monkeypatch):
     write = BatchStore.write
 
     def write_and_fail(self, df, batch_id):
-        write(self, df, batch_id)
+        stored = write(self, df, batch_id)
         if batch_id == 1:
             monkeypatch.undo()
             raise RuntimeError("lost in mid-batch")
+        return stored
 
     monkeypatch.setattr(BatchStore, "write", write_and_fail)
 

@@ -1,3 +1,4 @@
+import math
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def test_statistics_empty_input(spark):
 
 SQL_PLANS = ["title_tokens", "stop_word_list", "title_word_counts", "title_word_counts_punct_split",
              "top_title_words", "top_title_words_ascending_ties", "top_title_words_punct_split",
-             "top_title_statistics", "top_title_statistics_floored", "top_title_statistics_punct_split"]
+             "top_title_statistics", "top_title_statistics_floored", "top_title_statistics_punct_split",
+             "title_search_index", "title_word_pairs"]
 
 
 @pytest.mark.parametrize("name", SQL_PLANS)
@@ -130,3 +132,15 @@ def test_heavy_hitters_on_skewed_tokens(spark):
     df = spark.createDataFrame(rows, "word string").repartition(8)
     got = {r.word: r.est_count for r in heavy_hitters(df, 0.001, 0.0005).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 3000) <= 0.0005 * 9000
+
+
+def test_index_and_pairs_by_hand(spark, tmp_out):
+    # Made-up titles: a carriage return stays in its line, empty and repeated lines count.
+    texts = ["Red fox\rred", "", "fox the owl", "fox the owl", "fox"]
+    spark.createDataFrame(list(enumerate(texts)), "line_no bigint, text string").write.parquet(f"{tmp_out}/titles.parquet")
+    spark.createDataFrame([("The ",), ("",)], "word string").write.parquet(f"{tmp_out}/stop_words.parquet")
+    fox, red, owl = (math.log(5 / n) for n in (4, 1, 2))
+    assert_same_rows(titles.title_search_index(spark, tmp_out), [
+        ("red", 0, 2, 2 * red), ("fox", 0, 1, fox), ("fox", 2, 1, fox), ("owl", 2, 1, owl),
+        ("fox", 3, 1, fox), ("owl", 3, 1, owl), ("fox", 4, 1, fox)])
+    assert_same_rows(titles.title_word_pairs(spark, tmp_out), [("fox", "owl", 2, 2 * 5 / (4 * 2))])

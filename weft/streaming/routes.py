@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -14,7 +12,7 @@ from weft.plans.routes import answer_asks
 from weft.streaming.store import StreamRun, run_update_stream, stream_table
 
 HEAD_SCHEMA = StructType([StructField("channel_id", LongType()), StructField("received_at", TimestampNTZType()),
-                          StructField("request_id", LongType())])
+                          StructField("request_id", LongType()), StructField("graph", StringType())])
 DISTANCE_SCHEMA = StructType([StructField("channel_id", LongType()), StructField("request_id", LongType()),
                               StructField("source", StringType()), StructField("destination", StringType()),
                               StructField("distance", IntegerType())])
@@ -28,16 +26,6 @@ ANSWER_SCHEMA = StructType([StructField("ask_id", LongType()), StructField("chan
                             StructField("request_id", LongType()), StructField("distance", IntegerType())])
 
 
-@contextmanager
-def kept(batch: DataFrame):
-    """A micro-batch held while its sink reads it more than once."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def stream_refresh(requests: DataFrame, run: StreamRun, available_now: bool = True):
     """Track each channel's latest graph; when it changes, store the new graph's distances.
 
@@ -50,17 +38,16 @@ def stream_refresh(requests: DataFrame, run: StreamRun, available_now: bool = Tr
     heads = run.store(spark, "heads", HEAD_SCHEMA)
     distances = run.store(spark, "distances", DISTANCE_SCHEMA)
     now = -F.unix_millis(F.current_timestamp())
-    latest = (requests.where(F.col("graph").isNotNull()).groupBy("channel_id")
+    latest = (requests.where(F.col("graph").isNotNull()).withColumn("came", now).groupBy("channel_id")
               .agg(F.max(F.struct(F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-                                  "request_id", "graph", now.alias("came"))).alias("w"))
+                                  "request_id", "graph", "came")).alias("w"))
               .where(F.col("w.came") == now)
               .select("channel_id", "w.received_at", "w.request_id", "w.graph"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch) as changed:
-            heads.write(changed, batch_id)
-            found = route_hop_distances(changed)
-            distances.write(changed.select("channel_id", "request_id").join(found, "request_id"), batch_id)
+        changed = heads.write(batch, batch_id)
+        found = route_hop_distances(changed)
+        distances.write(changed.select("channel_id", "request_id").join(found, "request_id"), batch_id)
 
     return run_update_stream(latest, run, sink, available_now), heads, distances
 
@@ -101,13 +88,11 @@ def stream_lookup(requests: DataFrame, asks: DataFrame, run: StreamRun, availabl
                     F.col("asked_at").cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("graph"),
                     "ask_id", "source", "destination"))
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        new_requests = batch.where("kind = 0").select("request_id", "channel_id", F.col("ts").alias("received_at"),
-                                                      "graph")
-        new_asks = batch.where("kind = 1").select("ask_id", "channel_id", F.col("ts").alias("asked_at"),
-                                                  "source", "destination")
-        req_store.write(new_requests, batch_id)
-        ask_store.write(new_asks, batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        new_requests = req_store.write(batch.where("kind = 0").withColumn("received_at", F.col("ts")), batch_id)
+        new_asks = ask_store.write(batch.where("kind = 1").withColumn("asked_at", F.col("ts")), batch_id)
+        batch.unpersist()
         # An answer changes only for a new ask, or for a stored ask at or after the earliest
         # new graph of its channel; only those asks are answered again.
         earliest = new_requests.where(F.col("graph").isNotNull()).groupBy("channel_id").agg(
@@ -119,10 +104,6 @@ def stream_lookup(requests: DataFrame, asks: DataFrame, run: StreamRun, availabl
         reqs = req_store.read(batch_id).drop("batch").join(channels, "channel_id", "left_semi")
         answers.write(answer_asks(reqs, redo), batch_id)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch):
-            answer(batch, batch_id)
-
     return run_update_stream(tagged, run, sink, available_now, mode="append"), answers
 
 

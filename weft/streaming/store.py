@@ -45,10 +45,12 @@ class BatchStore:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.root}/batch=-1/attempt=0")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``df`` as rows of the batch and return them as stored."""
         attempt = time.time_ns()
         path = f"{self.root}/batch={batch_id}/attempt={attempt}"
         df.select(*self.schema.fieldNames()).write.mode("error").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """All stored rows with their ``batch`` number, optionally only batches up to ``up_to``."""
