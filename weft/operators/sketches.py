@@ -1,65 +1,33 @@
-"""Bounded-memory summaries: Misra-Gries heavy hitters and distinct-count estimates."""
+"""Bounded-memory summaries: heavy hitters and distinct-count estimates."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.session import materialize
-
-
-def _partition_summary(capacity: int):
-    """Per-partition Misra-Gries summary; self-contained so that it pickles by value."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Subtract the (capacity+1)-th largest count and keep what stays positive.
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * capacity:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame({"word": counts.index.astype(object), "est": counts.values.astype("int64"),
-                            "tokens": 0})
-        yield pd.DataFrame({"word": [None], "est": [0], "tokens": [total]})
-
-    return summarize
+# Sketches that the final merge receives, however many partitions the tokens have.
+MERGED_SKETCHES = 256
 
 
 def heavy_hitters(tokens: DataFrame, share: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """``word, est_count`` for every word holding at least ``share`` of all token rows.
+    """``word, est_count`` for every word holding at least ``share`` of all N non-null token rows.
 
-    Each partition keeps a Misra-Gries summary of at most ``capacity`` counters, where
-    capacity + 1 > 1 / error; summaries merge by adding counters and subtracting the
-    (capacity+1)-th largest sum. Every estimate is at most the true count and at most
-    ``error`` * N below it, so every word with count >= share * N is returned and no word
-    with count < error * N. Only summaries are shuffled, never the vocabulary.
+    Frequent-items sketches track enough words to keep each estimate at or above the true count
+    and at most ``error`` * N, or (``share`` - ``error``) * N if that is less, above it. So no word
+    with count < ``error`` * N is returned. Only sketches are shuffled, never the vocabulary, and
+    they merge in two steps. Without tokens there are no rows.
     """
-    capacity = int(1 / error) + 1
-    summaries = tokens.select("word").mapInPandas(
-        _partition_summary(capacity), "word string, est long, tokens long")
-    summaries = materialize(summaries)
-    n = summaries.agg(F.sum("tokens")).first()[0] or 0
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("est").alias("est"))
-    top = merged.orderBy(F.col("est").desc()).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("k"), F.min("est").alias("low")).first()
-    cut = top["low"] if top["k"] > capacity else 0
-    estimate = F.col("est") - F.lit(cut)
-    return merged.where((estimate > 0) & (estimate >= F.lit(error * n))).select(
-        "word", estimate.cast("bigint").alias("est_count"))
+    # A sketch that tracks m words is off by 2.7 * N / m at most.
+    tracked = math.ceil(4 / min(error, share - error))
+    sketches = (tokens.where("word is not null").groupBy((F.spark_partition_id() % MERGED_SKETCHES).alias("part"))
+                .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n")))
+    # The final merge groups by a constant, since it cannot merge an empty input without groups.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+                                                F.sum("n").alias("n"))
+    words = merged.select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / error)}))"))
+    return words.where(F.col("count") >= share * F.col("n")).select(F.col("item").alias("word"), F.col("count").alias("est_count"))
 
 
 def distinct_estimate(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:

@@ -60,7 +60,6 @@ def answer_asks(requests: DataFrame, asks: DataFrame) -> DataFrame:
 
     The graph of an ask is its channel's latest non-null graph received at or before the
     ask. The search starts only from the asked sources of the graphs that are asked about.
-    Small graphs are searched within their row, large ones by distributed joins.
     """
     unique = asks.dropDuplicates(["ask_id"])
     present = requests.where(F.col("graph").isNotNull())
