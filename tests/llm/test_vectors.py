@@ -45,6 +45,16 @@ def test_links_match_brute_force(spark, monkeypatch, shard_rows):
     assert vector_links.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_links_across_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "SHARD_ROWS", 10)
+    monkeypatch.setattr(vector_links, "SAMPLE_ROWS", 200)
+    rng = np.random.default_rng(3)
+    one = rng.standard_normal((600, 64))
+    rows = np.concatenate([one, one + 0.37 * rng.standard_normal(one.shape)])
+    df = spark.createDataFrame([(i, [float(x) for x in v], 0) for i, v in enumerate(rows)], "id long, vector array<double>, label int")
+    assert vector_links.link_recall(df, vector_links.near_duplicate_vectors(df), 1) >= 0.98
+
+
 def test_nearest_recall_and_exact_scores(spark):
     vectors = planted(np.random.default_rng(4), 800)
     df = spark.createDataFrame([(i, v, 0) for i, v in enumerate([*vectors, *ODD])], "id long, vector array<double>, rank int")

@@ -1,10 +1,11 @@
 """Near-duplicate vectors by a robust-pruned proximity graph.
 
-Vectors of one label are clustered, and each one joins the shards of its nearest clusters, so that
-shards overlap. In every shard a flat graph links each vector to near ones in different directions.
-The adjacency lists of a vector from all its shards are united. A greedy search starts at a
-shard's medoid and at the vector itself, and expands over everything in range; what it finds is
-verified by the exact cosine.
+Vectors of one label are clustered. In every cluster a flat graph links each vector to near ones in
+different directions. A vector searches its own cluster and all those whose border is so near that
+a link may cross it. A greedy search starts at a cluster's medoid and at the vector itself, and
+expands over everything in range; what it finds is verified by the exact cosine. Some vectors are
+also compared with all others: their links tell how far from a border one must search beyond it,
+and whether the graphs were searched thoroughly enough.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ from weft.session import checkpoint_root
 
 SHARD_ROWS = 2048
 SAMPLE_ROWS = 20_000
-OVERLAP = 2
+LEAST_CLUSTERS = 2
 NEIGHBOURS = 24
 NEAREST = 64
 BEAM = 16
+AUDITED = 1000
+RECALL = 0.99
 
 
 def cluster_centres(sample: pd.DataFrame, sizes: dict, seed: int = 5) -> dict:
-    """Unit centres for each group, one for ``SHARD_ROWS`` vectors but no fewer than overlap, by spherical k-means."""
+    """Unit centres for each group, one for ``SHARD_ROWS`` vectors but no fewer than two, by spherical k-means."""
     centres = {}
     for key, part in sample.groupby(["label", "size"]):
         rows = unit_rows(part["vector"])
-        count = min(len(rows), max(OVERLAP, round(sizes[key] / SHARD_ROWS)))
+        count = min(len(rows), max(LEAST_CLUSTERS, round(sizes[key] / SHARD_ROWS)))
         means = rows[np.random.default_rng(seed).choice(len(rows), count, replace=False)]
         for _ in range(5):
             near = (rows @ means.T).argmax(1)
@@ -45,6 +48,14 @@ def cluster_centres(sample: pd.DataFrame, sizes: dict, seed: int = 5) -> dict:
     return centres
 
 
+def border_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each row is from the border between the cluster of its nearest centre and every other one; 0 for its own."""
+    near = rows @ centres.T
+    own = near.argmax(1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 1e-12))
+    return (near.max(1, keepdims=True) - near) / apart
+
+
 def pruned_graph(rows: np.ndarray, slack: float = 1.2, seed: int = 7) -> list[np.ndarray]:
     """For each row up to ``NEIGHBOURS`` others, none of which is much nearer to one listed before it."""
     n = len(rows)
@@ -70,11 +81,11 @@ def pruned_graph(rows: np.ndarray, slack: float = 1.2, seed: int = 7) -> list[np
     return lists
 
 
-def in_range(query: np.ndarray, rows: np.ndarray, lists: np.ndarray, starts: list[int], least: float) -> np.ndarray:
+def in_range(query: np.ndarray, rows: np.ndarray, lists: np.ndarray, starts: list[int], least: float, beam: int = BEAM) -> np.ndarray:
     """Rows of cosine ``least`` or more that a greedy search reaches.
 
     ``lists`` has a row of neighbours for each row, filled up with ``len(rows)``. All rows in range
-    are expanded at once; with none left, the nearest other row is, while it is among the ``BEAM``
+    are expanded at once; with none left, the nearest other row is, while it is among the ``beam``
     nearest seen.
     """
     seen = np.zeros(len(rows) + 1, bool)
@@ -90,10 +101,10 @@ def in_range(query: np.ndarray, rows: np.ndarray, lists: np.ndarray, starts: lis
             near = rows[fresh] @ query
             close = fresh[near >= least]
             found.append(close)
-            bound = best[0] if len(best) == BEAM else -2.0
+            bound = best[0] if len(best) == beam else -2.0
             for i in np.flatnonzero(near > bound).tolist():
                 s = float(near[i])
-                if len(best) < BEAM:
+                if len(best) < beam:
                     heapq.heappush(best, s)
                 elif s > best[0]:
                     heapq.heapreplace(best, s)
@@ -139,7 +150,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     kept tells whether it is the row's own. Null and zero vectors, and those with null or
     non-finite components, link with nothing; equal vectors are folded before the search. The
     clusters are fitted on a hash sample of about ``SAMPLE_ROWS`` vectors. A cluster with over
-    twice the rows expected is split, and all its vectors then search every piece.
+    twice the rows expected is split, and a vector that searches it then searches every piece.
+    About ``AUDITED`` vectors are compared with all others. While less than ``RECALL`` of their links
+    is found, the search is repeated more thoroughly.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -154,47 +167,72 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     sample = folded.where(F.pmod("key", F.lit(step)) == 0).select("label", "size", "vector").union(one_each).toPandas()
     centres = spark.sparkContext.broadcast(cluster_centres(sample, sizes) if len(sample) else {})
 
-    def assign(frames):
+    chosen = folded.where(F.pmod(F.xxhash64("key"), F.lit(max(1, sum(sizes.values()) // AUDITED))) == 0).select("key", "label", "size", "vector").toPandas()
+    queries = {}
+    for group, part in chosen.groupby(["label", "size"]):
+        unit = unit_rows(part["vector"])
+        queries[group] = part["key"].to_numpy(), unit, border_distances(unit, centres.value[group])
+    queries = spark.sparkContext.broadcast(queries)
+
+    def in_parts(frames):
         for frame in frames:
-            for key, part in frame.groupby(["label", "size"]):
-                near = np.argsort(-(unit_rows(part["vector"]) @ centres.value[key].T), axis=1, kind="stable")[:, :OVERLAP]
-                yield part.assign(clusters=list(np.sort(near, axis=1)))
+            for group, whole in frame.groupby(["label", "size"]):
+                for start in range(0, len(whole), 1024):
+                    part = whole[start:start + 1024]
+                    yield group, part, unit_rows(part["vector"])
+
+    def compare(frames):
+        for group, part, unit in in_parts(frames):
+            if group in queries.value:
+                keys, asked, borders = queries.value[group]
+                linked = (asked @ unit.T >= least) & (keys[:, None] != part["key"].to_numpy())
+                crossed = np.where(linked, borders[:, (unit @ centres.value[group].T).argmax(1)], 0).max(1)
+                some = linked.any(1)
+                yield pd.DataFrame({"key": keys, "links": linked @ part["copies"].to_numpy(), "crossed": crossed})[some]
+
+    audited = (folded.mapInPandas(compare, "key long, links long, crossed double")
+               .groupBy("key").agg(F.sum("links").alias("links"), F.max("crossed").alias("crossed")).checkpoint())
+    crossed = audited.select("crossed").toPandas()["crossed"].to_numpy()
+    furthest = float(np.quantile(crossed, (1 + RECALL) / 2, method="higher")) if len(crossed) else 0.0
+
+    def assign(frames):
+        for group, part, unit in in_parts(frames):
+            # A step as long as a link, in a random direction, crosses a border further off in 1% of cases.
+            reach = max(furthest, 2.33 * np.sqrt((2 - 2 * least) / group[1]))
+            borders = border_distances(unit, centres.value[group])
+            yield part.assign(cluster=borders.argmin(1), asks=[np.flatnonzero(x <= reach) for x in borders])
 
     shard = ["label", "size", "cluster", "piece"]
     placed = (folded.select("key", "vector", "label", "copies", "size")
-              .mapInPandas(assign, "key long, vector array<double>, label string, copies long, size int, clusters array<int>")
-              .withColumn("cluster", F.explode("clusters")))
-    pieces = placed.groupBy(*shard[:3]).agg(F.ceil(F.count("*") / (2 * OVERLAP * SHARD_ROWS)).alias("pieces"))
-    members = placed.join(pieces, shard[:3]).withColumn("piece", F.pmod("key", "pieces")).checkpoint()
+              .mapInPandas(assign, "key long, vector array<double>, label string, copies long, size int, cluster int, asks array<int>").checkpoint())
+    pieces = placed.groupBy(*shard[:3]).agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).alias("pieces")).checkpoint()
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         keys = part["key"].to_numpy()
-        return pd.DataFrame({"key": keys, "near": [keys[x] for x in pruned_graph(unit_rows(part["vector"]))]})
+        return part.assign(near=[keys[x] for x in pruned_graph(unit_rows(part["vector"]))])
 
-    lists = (members.groupBy(*shard).applyInPandas(build, "key long, near array<long>")
-             .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
+    members = (placed.drop("asks").join(pieces, shard[:3]).withColumn("piece", F.pmod("key", "pieces"))
+               .select(*shard, "key", "vector", "copies").groupBy(*shard)
+               .applyInPandas(build, "label string, size int, cluster int, piece long, key long, vector array<double>, copies long, near array<long>").checkpoint())
+    asked = (placed.select("key", "vector", "label", "size", F.explode("asks").alias("cluster")).join(pieces, shard[:3])
+             .select("key", "vector", *shard[:3], F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece")))
+    beam = BEAM
 
     def search(here: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(here) or not len(asked):
             return pd.DataFrame({"a": [], "b": [], "n": []})
         keys, rows, copies = here["key"].to_numpy(), unit_rows(here["vector"]), here["copies"].to_numpy()
         at = {k: i for i, k in enumerate(keys.tolist())}
-        near = np.full((len(here), int(here["near"].str.len().max())), len(here), np.int64)
+        near = np.full((len(here), max(1, int(here["near"].str.len().max()))), len(here), np.int64)
         for i, found in enumerate(here["near"]):
-            inside = [at[x] for x in found.tolist() if x in at]
-            near[i, :len(inside)] = inside
+            near[i, :len(found)] = [at[x] for x in found.tolist()]
         # Rows spread over the shard help to reach dense groups that few others link to.
         entries = [int((rows @ rows.mean(0)).argmax()), *range(0, len(rows), 64)]
-        cluster = here["cluster"].iloc[0]
-        others = np.stack(here["clusters"])
         counts, pairs = [], []
-        for key, query, own in zip(asked["key"].tolist(), unit_rows(asked["vector"]), asked["clusters"]):
-            found = in_range(query, rows, near, [*entries, at.get(key, entries[0])], least)
+        for key, query in zip(asked["key"].tolist(), unit_rows(asked["vector"])):
+            found = in_range(query, rows, near, [*entries, at.get(key, entries[0])], least, beam)
             found = found[keys[found] != key]
-            # A pair that shares two clusters is counted in the first of them only.
-            earlier = [c for c in own if c < cluster]
-            first = ~np.isin(others[found], earlier).any(1)
-            counts.append(int(copies[found][first].sum()))
+            counts.append(int(copies[found].sum()))
             pairs += [(key, k) for k in keys[found].tolist()]
             if len(pairs) > 100_000:
                 pairs = _spanning(pairs)
@@ -202,9 +240,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         return pd.concat([pd.DataFrame({"a": asked["key"], "b": asked["key"], "n": counts}),
                           pd.DataFrame({"a": [a for a, _ in pairs], "b": [b for _, b in pairs], "n": 0})])
 
-    asked = members.select(*(F.col(c).alias(c) for c in ("key", "vector", "clusters", *shard[:3])), F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
-    found = (members.join(lists, "key").groupBy(*shard).cogroup(asked.groupBy(*shard))
-             .applyInPandas(search, "a long, b long, n long").checkpoint())
+    while True:
+        found = (members.groupBy(*shard).cogroup(asked.groupBy(*shard))
+                 .applyInPandas(search, "a long, b long, n long").checkpoint())
+        counted = found.join(F.broadcast(audited), F.col("a") == F.col("key")).groupBy("key", "links").agg(F.sum("n").alias("n"))
+        recall = counted.agg(F.avg(F.col("n") / F.col("links"))).first()[0]
+        if recall is None or recall >= RECALL or beam > 4 * SHARD_ROWS:
+            break
+        beam *= 8
     roots = connected_components(found.select("a", "b")).withColumnRenamed("node", "key")
     named = (folded.select("key", "copies", "first").join(found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n")), "key")
              .join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
