@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from weft.llm import neighbours, vector_links
 
@@ -55,6 +56,24 @@ def test_links_across_many_clusters(spark, monkeypatch):
     assert vector_links.link_recall(df, vector_links.near_duplicate_vectors(df), 1) >= 0.98
 
 
+def test_no_task_holds_a_crowded_cluster(spark, monkeypatch):
+    def few(vectors):
+        assert TaskContext.get() is None or len(vectors) <= 150
+        return neighbours.unit_rows(vectors)
+
+    monkeypatch.setattr(vector_links, "SHARD_ROWS", 10)
+    monkeypatch.setattr(vector_links, "unit_rows", few)
+    base = np.random.default_rng(8).standard_normal(16)
+    df = spark.createDataFrame([(i, [float(x) for x in base * 2.0 ** (i - 150)], 0) for i in range(300)], "id long, vector array<double>, label int")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = vector_links.near_duplicate_vectors(df).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(got) == 300 and {(r["n_links"], r["component_id"]) for r in got} == {(299, 0)}
+
+
 def test_nearest_recall_and_exact_scores(spark):
     vectors = planted(np.random.default_rng(4), 800)
     df = spark.createDataFrame([(i, v, 0) for i, v in enumerate([*vectors, *ODD])], "id long, vector array<double>, rank int")

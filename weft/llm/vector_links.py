@@ -57,9 +57,16 @@ def border_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def pruned_graph(rows: np.ndarray, slack: float = 1.2, seed: int = 7) -> list[np.ndarray]:
-    """For each row up to ``NEIGHBOURS`` others, none of which is much nearer to one listed before it."""
+    """For each row up to ``NEIGHBOURS`` others, none of which is much nearer to one listed before it, and two more.
+
+    Those two are next to the row along a random line. Rows that hardly differ lie side by side there,
+    so that a search which meets one of them meets them all.
+    """
     n = len(rows)
     rng = np.random.default_rng(seed)
+    along = np.argsort(rows @ rng.standard_normal(rows.shape[1]), kind="stable")
+    beside = np.empty((n, 2), np.int64)
+    beside[along] = np.column_stack([np.roll(along, 1), np.roll(along, -1)])
     lists = []
     for start in range(0, n, 256):
         near = rows[start:start + 256] @ rows.T
@@ -67,7 +74,7 @@ def pruned_graph(rows: np.ndarray, slack: float = 1.2, seed: int = 7) -> list[np
         top = np.argpartition(-near, min(NEAREST, n - 1) - 1, axis=1)[:, :NEAREST] if n > 1 else np.zeros((1, 0), np.int64)
         for i in range(len(near)):
             at = np.union1d(top[i], rng.integers(0, n, 8))
-            at = at[at != start + i]
+            at = rng.permutation(at[at != start + i])
             at = at[np.argsort(-near[i, at], kind="stable")]
             apart = np.sqrt(np.maximum(2 - 2 * near[i, at], 0))
             between = np.sqrt(np.maximum(2 - 2 * rows[at] @ rows[at].T, 0))
@@ -75,9 +82,9 @@ def pruned_graph(rows: np.ndarray, slack: float = 1.2, seed: int = 7) -> list[np
             while left.any() and len(kept) < NEIGHBOURS:
                 p = int(left.argmax())
                 kept.append(p)
-                left &= slack * between[p] > apart
+                left &= slack * between[p] >= apart
                 left[p] = False
-            lists.append(at[kept])
+            lists.append(np.union1d(at[kept], beside[start + i]))
     return lists
 
 
@@ -150,7 +157,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     kept tells whether it is the row's own. Null and zero vectors, and those with null or
     non-finite components, link with nothing; equal vectors are folded before the search. The
     clusters are fitted on a hash sample of about ``SAMPLE_ROWS`` vectors. A cluster with over
-    twice the rows expected is split, and a vector that searches it then searches every piece.
+    twice the rows expected is split, and a vector that searches it then searches every piece. The
+    searching vectors come in groups, so that no task holds all of a crowded cluster.
     About ``AUDITED`` vectors are compared with all others. While less than ``RECALL`` of their links
     is found, the search is repeated more thoroughly.
     """
@@ -214,8 +222,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     members = (placed.drop("asks").join(pieces, shard[:3]).withColumn("piece", F.pmod("key", "pieces"))
                .select(*shard, "key", "vector", "copies").groupBy(*shard)
                .applyInPandas(build, "label string, size int, cluster int, piece long, key long, vector array<double>, copies long, near array<long>").checkpoint())
-    asked = (placed.select("key", "vector", "label", "size", F.explode("asks").alias("cluster")).join(pieces, shard[:3])
-             .select("key", "vector", *shard[:3], F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece")))
+
+    def numbers(count):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    asked = placed.select("key", "vector", "label", "size", F.explode("asks").alias("cluster"))
+    groups = asked.groupBy(*shard[:3]).agg(F.ceil(F.count("*") / (8 * SHARD_ROWS)).alias("groups")).join(pieces, shard[:3]).checkpoint()
+    asked = (asked.join(groups, shard[:3]).withColumn("group", F.pmod(F.xxhash64("key"), "groups"))
+             .select("key", "vector", *shard[:3], "group", numbers("pieces").alias("piece")))
+    members = members.join(groups, shard[:3]).select(*members.columns, numbers("groups").alias("group"))
+    shard.append("group")
     beam = BEAM
 
     def search(here: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
