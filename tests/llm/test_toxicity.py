@@ -23,6 +23,15 @@ def test_restores_disguised_words():
     assert not toxicity.disguised_words("a plain text, with two words (or three) in 1999")
 
 
+def test_restores_mixed_and_long_disguises():
+    model = toxicity.CharacterModel(Counter({w: 50 for w in BAD} | {"kalomi": 80, "tersun": 80}))
+    for noisy in ["n 1 t w 1 t", "n ! t w i t", "n/i/t/w/i/t", "n / 1 / t / w / 1 / t", "n   i   t   w   i   t", "ni/tw/it", "n" * 45 + "itwit",
+                  "n" + "-._" * 20 + "1twit", "n1tw1" + "t" * 100_000]:
+        assert toxicity.disguised_words("so " + noisy + " there") == [noisy]
+        assert toxicity.restore(noisy, model) == "nitwit"
+    assert not toxicity.disguised_words("so 1 2 3 4 5 | | | | there")
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     rng = random.Random(5)
     labelled = [(make_text(rng, BAD if i % 4 == 0 else None), int(i % 4 == 0)) for i in range(600)]

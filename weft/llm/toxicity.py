@@ -1,7 +1,7 @@
 """Toxicity scores of texts whose offensive words may be disguised.
 
 A disguised word is read as a noisy copy of a plain one: digits and signs may stand for letters
-(``1d10t``), letters may be repeated (``idiooot``) or set apart (``i d i o t``, ``i.d.i.o.t``).
+(``1d10t``), letters may be repeated (``idiooot``) or set apart (``i d i o t``, ``1/d/1/0/t``).
 The readings of such a word form a lattice, and the Viterbi algorithm picks the reading that a
 character language model of the training texts finds likeliest. Words of plain letters have one
 reading and need no search. The restored text is then scored by word beginnings learned from
@@ -27,10 +27,11 @@ from weft.llm.batches import replace_column
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 LETTER = r"[^\W\d_]"
-APART = re.compile(rf" {LETTER}(?: {LETTER}){{3,}}(?!\S)")
-SIGNS = re.compile(rf"[0-9@$!|+€*._-]{LETTER}|{LETTER}[0-9@$]")
+# Four or more letters or look-alikes, each alone between blanks or signs that stand for no letter.
+ALONE = r"[^\W_]|[@$!|+€]"
+APART = re.compile(rf"(?<!\w)(?:{ALONE})(?:[\s\"#%&'()*,./:;<=>?\[\\\]^_`{{}}~·•–—-]++(?:{ALONE})){{3,}}(?!\w)")
+SIGNS = re.compile(rf"[0-9@$!|+€*._/\\~#^-]{LETTER}|{LETTER}[0-9@$]")
 RUN = re.compile(r"([A-Za-z])\1\1")
-LONGEST = 40
 # White space and ASCII punctuation become a blank, A-Z become lower case.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 128 and not (97 <= c <= 122 or 48 <= c <= 57) else c for c in range(256))
 PREFIXES = (4, 5, 6)
@@ -74,14 +75,15 @@ def restore(word: str, model: CharacterModel) -> str:
     of one letter as one or two of it. Nothing costs as much as an average letter, so that
     leaving letters out is no way to a cheap reading.
     """
-    beams = {"  ": (0.0, "")}
+    # Readings are linked backwards, so that long words cost no more a letter than short ones.
+    beams: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
     for run in re.finditer(r"(.)\1*", word.lower()):
         sign, n = run[1], len(run[0])
         if sign.isalpha():
             options = [sign] if n == 1 else [sign, sign * 2]
         else:
             options = [x * k for x in LOOKALIKES.get(sign, "") for k in ((1,) if n == 1 else (1, 2))] + [""]
-        step: dict[str, tuple[float, str]] = {}
+        step: dict[str, tuple[float, tuple]] = {}
         for state, (cost, read) in beams.items():
             for option in options:
                 now, c = state, cost + (2.5 if not option and sign in LOOKALIKES else 0.0)
@@ -89,20 +91,22 @@ def restore(word: str, model: CharacterModel) -> str:
                     c += model.cost(now, letter)
                     now = now[1] + letter
                 if now not in step or c < step[now][0]:
-                    step[now] = (c, read + option)
+                    step[now] = (c, (read, option) if option else read)
         beams = step
-    return min((cost + model.cost(state, " "), read) for state, (cost, read) in beams.items())[1]
+    read = min((cost + model.cost(state, " "), state, read) for state, (cost, read) in beams.items())[2]
+    letters = []
+    while read:
+        read, option = read
+        letters.append(option)
+    return "".join(reversed(letters))
 
 
 def disguised_words(text: str) -> list[str]:
-    """Words with signs between or before letters, with a letter three times in a row, or spelled apart.
-
-    Words of over ``LONGEST`` characters are links, keys or noise, and are left out.
-    """
-    words = [w for w in text.split() if not w.isalpha() and len(w) <= LONGEST and SIGNS.search(w)]
-    if RUN.search(text):
-        words += [w for w in text.split() if len(w) <= LONGEST and RUN.search(w)]
-    return words + [m[0][1:] for m in APART.finditer(" " + " ".join(text.split()))]
+    """Words with signs between or before letters, with a letter three times in a row, or spelled apart."""
+    apart = [m[0] for m in APART.finditer(text) if any(map(str.isalpha, m[0]))]
+    rest = APART.sub(" ", text) if apart else text
+    runs = RUN.search(rest)
+    return [w for w in rest.split() if not w.isalpha() and SIGNS.search(w) or runs and RUN.search(w)] + apart
 
 
 def restored_words(text: str | None, restore_one) -> str:
