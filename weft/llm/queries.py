@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import byte_bpe, mixing, neighbours, passages, simhash, text_model, toxicity, vector_links
+from weft.llm import byte_bpe, collocations, mixing, neighbours, passages, simhash, text_model, toxicity, vector_links
 from weft.session import checkpoint_root
 from weft.sources.tables import read_table
 
@@ -81,3 +81,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(fold() == 1, F.lit(False))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
     return text_model.score_texts(docs).drop("train")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``lang, rank, phrase, a, l, r, n, score``: the 2000 best phrases of each language."""
+    return collocations.top_collocations(read_table(spark, sf_dir, "documents"))
