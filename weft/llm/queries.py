@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import byte_bpe, collocations, mixing, neighbours, passages, simhash, text_model, toxicity, vector_links
+from weft.llm import byte_bpe, collocations, line_quality, mixing, neighbours, passages, simhash, text_model, toxicity, vector_links
+from weft.llm.labels import labelled_sample
 from weft.session import checkpoint_root
 from weft.sources.tables import read_table
 
@@ -86,3 +87,13 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the 2000 best phrases of each language."""
     return collocations.top_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``doc_id``, measures of repetition and length, and ``base_failed, kept`` for every document.
+
+    The line field learns from up to 2000 documents of either label outside the held-out fold.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").where(fold() != 0)
+    return line_quality.with_quality(docs, "text", line_quality.train(labelled_sample(docs, labels, "quality", 2000)))
