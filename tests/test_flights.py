@@ -92,3 +92,13 @@ def test_missed_connections_by_hand(spark):
             flight(9, "ORD", "JFK", 2, 30, 1500, 1700)]
     found = missed_connections(spark.createDataFrame(rows, SCHEMA))
     assert_same_rows(found, [("AA", "SFO", "ORD", "JFK", 5, 3)])
+
+
+def test_departure_report_keeps_null_and_empty_codes(spark, tmp_out):
+    rows = [flight(1, "ORD", "JFK", 12, 25, 800, 1000), flight(2, "ORD", "JFK", 12, 25, 1159, 1300, airline=""),
+            flight(3, "ORD", "SFO", 12, 25, 900, 1000, airline=None, cancelled=1), flight(3, "ORD", "SFO", 12, 25, 900, 1000, airline=None),
+            flight(4, "ORD", 'J"K', 12, 25, 1100, 1300), flight(5, "ORD", "JFK", 12, 25, 1200, 1300), flight(6, "ORD", "JFK", 12, 25, 759, 1300),
+            flight(7, "ORD", "JFK", 11, 25, 900, 1000), flight(8, "JFK", "ORD", 12, 25, 900, 1000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_out}/flights.parquet")
+    assert_same_rows(flights.christmas_ord_departures(spark, tmp_out),
+                     [("AA", "ORD", "JFK"), ("", "ORD", "JFK"), (None, "ORD", "SFO"), (None, "ORD", "SFO"), ("AA", "ORD", 'J"K')])

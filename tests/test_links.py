@@ -85,3 +85,8 @@ def test_rejects_written_with_text(spark, sf001, tmp_out):
     links.adjacency_parse(spark, sf001, rejects_dir=f"{tmp_out}/rejects")
     back = spark.read.text(f"{tmp_out}/rejects")
     assert back.count() == links.adjacency_malformed(spark, sf001).count() > 0
+
+
+def test_line_ending_in_another_line_break_is_malformed(spark):
+    p = parsed(spark, ["1: 2\u0085", "1: 2 ", "1: 2\r\n"])
+    assert p.links.count() == 1 and p.malformed.count() == 2

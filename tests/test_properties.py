@@ -55,8 +55,7 @@ def test_max_hops_bounds_the_search(spark):
 
 
 def test_point_get_filter_reaches_stored_table_scan(spark, sf001, tmp_out):
-    heroes.hero_table_load(spark, sf001, out_dir=tmp_out)
-    stored = spark.read.parquet(f"{tmp_out}/powers/v1")
+    stored = heroes.hero_table_load(spark, sf001, out_dir=tmp_out)
     got = wide.get_rows(wide.flatten(stored, heroes.HERO_CELLS), heroes.HERO_GETS, heroes.CELL_NAMES)
     plan = got.sparkSession._jvm.PythonSQLUtils.explainString(got._jdf.queryExecution(), "formatted")
     assert "In(row_key, [row1,row19])" in plan

@@ -14,7 +14,7 @@ LINE_SPACE = "[ \\t\\n\\x{B}\\f\\r]"
 # A valid trimmed line: decimal source, optional blanks, a colon, then only digits and blanks, so
 # that splitting the rest at runs of blanks gives decimal targets. Character classes only, no
 # repeated groups, so matching stays iterative on lines with thousands of targets.
-LINK_LINE = "^[0-9]+[ \\t]*:[0-9 \\t]*$"
+LINK_LINE = "^[0-9]+[ \\t]*:[0-9 \\t]*\\z"
 
 
 class ParsedLinks(NamedTuple):

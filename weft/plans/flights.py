@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weft.operators import flights as fl
 from weft.session import scratch_path
-from weft.sources.delimited import write_report_csv
+from weft.sources.delimited import read_report_csv, write_report_csv
 from weft.sources.tables import read_table
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,7 +26,7 @@ def christmas_ord_departures(spark: SparkSession, data_dir: str, out_dir: str |
     """
     path = f"{out_dir.rstrip('/')}/christmas_ord_departures" if out_dir else scratch_path(spark, "ord-report")
     write_report_csv(fl.departures_in_window(_flights(spark, data_dir)), path)
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+    return read_report_csv(spark, path, REPORT_SCHEMA)
 
 
 def flight_actual_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,11 @@ def flight_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.delay_report(_flights(spark, data_dir))
 
 
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a traveller who sets out on 25 December first reaches each airport from each other one."""
+    return fl.earliest_arrivals(_flights(spark, data_dir))
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection route: the connections its schedule offers and how many were missed."""
     return fl.missed_connections(_flights(spark, data_dir))

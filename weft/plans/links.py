@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import links as graph
+from weft.operators.importance import page_rank as importance
 from weft.operators.ordering import number_small, top_k, with_position
 from weft.operators.routes import hop_distances
 from weft.session import scratch_path
@@ -128,6 +129,12 @@ def league_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("source", F.col("destination").alias("page"), "distance")
 
 
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page, rank``: importance of every page, where a link from an important page counts for more."""
+    links, edges = _graph(spark, data_dir)
+    return importance(edges.where("dst is not null"), graph.vertices(links))
+
+
 def league_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_degree`` of the league members with at least one inbound link."""
     _, edges = _graph(spark, data_dir)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
+# Tells a null from an empty string in a report.
+NULL_MARK = "\\N"
+
 
 def write_unquoted(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write every row as one line of fields joined by ``sep``; no header, quoting or escaping.
@@ -47,9 +50,10 @@ def read_unquoted(spark: SparkSession, path: str, schema: StructType, sep: str =
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
-    """Export a report as CSV with a header row and every field quoted."""
-    df.write.mode("error").option("header", True).option("quoteAll", True).csv(path)
+    """Export a report as CSV with a header row and every field quoted; a null becomes ``NULL_MARK``."""
+    df.write.mode("error").option("header", True).option("quoteAll", True).option("nullValue", NULL_MARK).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read a report written with ``write_report_csv``; nulls and empty strings stay apart."""
+    return spark.read.schema(schema).option("header", True).option("nullValue", NULL_MARK).csv(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,7 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest version of a table written with ``replace_table``, found by folder name alone."""
-    files = spark.read.parquet(table_dir).inputFiles()
-    newest = max(re.search(r"/version=(\d+)/", f).group(1) for f in files)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={newest}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    newest = max(name for name in (entry.getPath().getName() for entry in found) if name.startswith("version="))
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/{newest}")
