@@ -35,9 +35,8 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the labelled documents outside the held-out fold."""
-    known = labels.where(fold() != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic is not null")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    """``text, toxic`` of up to 4000 documents of either label outside the held-out fold."""
+    return labelled_sample(docs, labels.where(fold() != 0), "toxic", 4000)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A disguised word is read as a noisy copy of a plain one: digits and signs may stand for letters
 (``1d10t``), letters may be repeated (``idiooot``) or set apart (``i d i o t``, ``1/d/1/0/t``).
 The readings of such a word form a lattice, and the Viterbi algorithm picks the reading that a
-character language model of the training texts finds likeliest. Words of plain letters have one
+character language model of all texts finds likeliest. Words of plain letters have one
 reading and need no search. The restored text is then scored by word beginnings learned from
 labelled texts.
 """
@@ -17,21 +17,23 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weft.llm.batches import replace_column
+from weft.llm.batches import ROWS_AT_ONCE, replace_column
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 LETTER = r"[^\W\d_]"
-# Four or more letters or look-alikes, each alone between blanks or signs that stand for no letter.
+# Three or more letters or look-alikes, each alone between blanks or signs that stand for no letter.
 ALONE = r"[^\W_]|[@$!|+€]"
-APART = re.compile(rf"(?<!\w)(?:{ALONE})(?:[\s\"#%&'()*,./:;<=>?\[\\\]^_`{{}}~·•–—-]++(?:{ALONE})){{3,}}(?!\w)")
-SIGNS = re.compile(rf"[0-9@$!|+€*._/\\~#^-]{LETTER}|{LETTER}[0-9@$]")
-RUN = re.compile(r"([A-Za-z])\1\1")
+APART = re.compile(rf"(?<!\w)(?:{ALONE})(?:[\s\"#%&'()*,./:;<=>?\[\\\]^_`{{}}~·•–—-]++(?:{ALONE})){{2,}}(?!\w)")
+SIGNS = re.compile(rf"[0-9@$!|+€*._/\\~#^-]{LETTER}|{LETTER}[0-9@$+|€]")
+RUN = re.compile(rf"({LETTER})\1\1")
+LATIN = re.compile("[a-zªµºß-öø-ɏ]+")
 # White space and ASCII punctuation become a blank, A-Z become lower case.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 128 and not (97 <= c <= 122 or 48 <= c <= 57) else c for c in range(256))
 PREFIXES = (4, 5, 6)
@@ -45,14 +47,11 @@ def plain_words(text: str | None) -> str:
 class CharacterModel:
     """A trigram model of the letters in words, with add-one smoothing against the bigrams."""
 
-    def __init__(self, words: Counter):
-        self.three, self.two, self.one = Counter(), Counter(), Counter()
-        for word, n in words.items():
-            padded = f"  {word} "
-            for i in range(2, len(padded)):
-                self.three[padded[i - 2:i + 1]] += n
-                self.two[padded[i - 1:i + 1]] += n
-                self.one[padded[i]] += n
+    def __init__(self, trigrams: Counter):
+        self.three, self.two, self.one = trigrams, Counter(), Counter()
+        for letters, n in trigrams.items():
+            self.two[letters[1:]] += n
+            self.one[letters[2]] += n
         self.total = sum(self.one.values()) + 1
         self.before = Counter()
         for key, n in self.three.items():
@@ -115,24 +114,30 @@ def restored_words(text: str | None, restore_one) -> str:
     return plain_words(text) + " ".join(found) + " " if found else plain_words(text)
 
 
-def sample_labelled(labelled: DataFrame, per_class: int) -> DataFrame:
-    """``text, toxic`` of up to ``per_class`` different texts of either label, chosen by hash."""
-    texts = labelled.where("text is not null and toxic in (0, 1)").select(F.xxhash64("text").alias("h"), "text", "toxic")
-    labels = texts.groupBy("h").agg(F.max("toxic").alias("label"))
-    # Only hashes are ranked; texts follow for the chosen ones.
-    picks = [labels.where(F.col("label") == c).orderBy("h").limit(per_class) for c in (0, 1)]
-    return (texts.join(picks[0].union(picks[1]), "h").groupBy("h").agg(F.first("text").alias("text"), F.first("label").alias("toxic"))
-            .select("text", "toxic"))
+def letter_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of three successive letters in the words of a text, and how often each occurs.
 
+    Words have two blanks before them and one behind. Only letters up to U+024F count, since no
+    look-alike stands for another one; their number bounds the size of the result.
+    """
+    letters = np.frombuffer(("  " + "  ".join(LATIN.findall(text.lower())) + " ").encode("utf-32-le"), "<u4").astype(np.int64)
+    codes = (letters[:-2] << 20) | (letters[1:-1] << 10) | letters[2:]
+    return np.unique(codes[(letters[1:-1] != 32) | (letters[2:] != 32)], return_counts=True)
+
+
+def count_letters(docs: DataFrame, text: str) -> Counter:
+    """How often three successive letters occur in all texts, for the character model."""
+    def count(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                codes, n = letter_trigrams(" ".join(t for t in batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist() if t))
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n, pa.int64())], ["code", "n"])
 
-def letter_words(sample: DataFrame, keep: int = 50_000) -> Counter:
-    """The commonest words of plain letters in the sample, for the character model."""
-    words = (sample.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("w")).where("w <> ''")
-             .groupBy("w").count().orderBy(F.desc("count"), "w").limit(keep))
-    return Counter({r["w"]: r["count"] for r in words.collect()})
+    rows = docs.select(text).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()
+    return Counter({"".join(chr(r["code"] >> bits & 1023) for bits in (20, 10, 0)): r["n"] for r in rows})
 
 
-def learn_beginnings(sample: DataFrame, letters: Counter, keep: int = 5000) -> dict[str, float]:
+def learn_beginnings(sample: DataFrame, letters: Counter) -> dict[str, float]:
     """Word beginnings (and whole words, which end in a blank) that tell toxic texts, with weights.
 
     Each is counted once for each different word before it: a passage that copies repeat counts
@@ -159,8 +164,7 @@ def learn_beginnings(sample: DataFrame, letters: Counter, keep: int = 5000) -> d
                 + F.when(fine > 0, fine * F.log(fine / (F.col("n") * (1 - share)))).otherwise(0.0))
     weight = F.log((bad + 0.5) / (fine + 0.5)) - math.log(share / (1 - share)) if 0 < share < 1 else F.lit(0.0)
     chosen = (counts.select("form", surprise.alias("surprise"), weight.alias("weight"))
-              .where((F.col("weight") > 1.5) & (F.col("surprise") > math.log(tried)))
-              .orderBy(F.desc("surprise"), "form").limit(keep))
+              .where((F.col("weight") > 1.5) & (F.col("surprise") > math.log(tried))))
     return {r["form"]: r["weight"] for r in chosen.collect()}
 
 
@@ -193,15 +197,15 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def with_toxicity(docs: DataFrame, text: str, labelled: DataFrame, per_class: int = 4000, score: str = "score") -> DataFrame:
+def with_toxicity(docs: DataFrame, text: str, labelled: DataFrame, score: str = "score") -> DataFrame:
     """Replace the column ``text`` by ``score``: 0 to 1, higher for texts more likely to be toxic.
 
-    ``labelled(text, toxic)`` teaches the words; at most ``per_class`` different texts of either
-    label are used. Null and empty texts get the score of a text without evidence. Without any
-    labelled text every score is 0. Scores depend on the text alone.
+    ``labelled(text, toxic)`` teaches the words. It must be bounded, as ``labelled_sample`` makes it;
+    the character model learns from all of ``docs``. Null and empty texts get the score of a text without evidence. Without any
+    labelled text every score is 0. Labels other than 0 and 1 are ignored.
     """
-    sample = sample_labelled(labelled, per_class).checkpoint()
-    letters = letter_words(sample)
+    sample = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)").checkpoint()
+    letters = count_letters(docs, text)
     beginnings = learn_beginnings(sample, letters)
 
     def features():
