@@ -23,6 +23,15 @@ def test_pieces_encode_as_the_whole(encoding, text):
         assert [i for piece in cut for i in encoding.encode_ordinary(piece)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("end", ["", "word", "!", "\n"])
+def test_long_blank_runs(encoding, end):
+    for blank in (" " * 12_000, "\n \t" * 5000):
+        text = "ab" + blank + end + " cd" * (end != "")
+        assert byte_bpe.encode(encoding, text) == encoding.encode_ordinary(text)
+    long = "x" + " " * 2_000_000 + end
+    assert encoding.decode(byte_bpe.encode(encoding, long)) == long
+
+
 def test_round_trip(spark, encoding):
     texts = [None, "", "Hello  world", "<|endoftext|>", "word " * 40_000, "naïve Σ 🙂\r\n"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int").drop("n_tokens")

@@ -1,6 +1,8 @@
 import json
 
-from weft.llm.tool_calls import link_tool_calls, problems
+import pytest
+
+from weft.llm.tool_calls import link_tool_calls, parse, problems
 
 CALLS = "conv_id long, call_id string, turn long, name string, arguments string, after string, message string"
 RESULTS = "conv_id long, call_id string, turn long, content string"
@@ -21,10 +23,20 @@ def test_links_orders_and_validates(spark):
     assert got[1, 3]["valid"] and got[1, 4]["problems"] == ["$.q: missing", "$.n: out of range"]
     assert got[1, 1]["problems"] == ["unknown tool", "arguments are not JSON", "no result", "waits for an unknown call"]
     assert got[2, 1]["problems"] == ["waits for itself"] and got[2, 2]["problems"] == ["arguments are not JSON", "waits for itself"]
-    assert got[4, 1]["problems"] == ["no call"] and len(got) == 7
+    assert got[4, 1]["problems"] == ["no call"]
+    assert got[None, 1]["problems"] == ["no identifier", "$.q: missing", "no result"] and got[3, 1]["call_id"] is None and len(got) == 9
     assert link_tool_calls(*(a.limit(0) for a in args)).count() == 0
 
 
+def test_repeated_identifiers_keep_their_rows(spark):
+    calls = [(1, "a", 0, "find", '{"q":"x"}', None, None), (1, "a", 3, "find", '{"q":"y"}', None, None), (1, "a", 3, "find", '{"q":"y"}', None, None)]
+    results = [(1, "a", 1, "first"), (1, "a", 1, "second"), (1, None, 2, "whose")]
+    got = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS),
+                          spark.createDataFrame(SCHEMAS, "name string, parameters string")).orderBy("position").collect()
+    assert got[0]["valid"] and '"result":"first"' in got[0]["message"]
+    assert sorted(r["problems"] for r in got[1:]) == [["no identifier", "no call"], ["repeated identifier", "no call"], ["repeated identifier", "no result"]]
+
+
 def test_long_chain(spark):
     calls = [(7, f"{i:03}", 100 - i, "find", '{"q":"x"}', f"{i - 1:03}" if i else None, None) for i in range(70)]
     none = spark.createDataFrame([], RESULTS)
@@ -35,3 +47,12 @@ def test_long_chain(spark):
 def test_schema_problems():
     schema = {"type": "array", "items": {"type": "number", "enum": [1, 2.5]}}
     assert problems([1, True, 3, "x"], schema) == ["$[1]: not of type number", "$[2]: not an allowed value", "$[3]: not of type number"]
+    assert problems(None, {"type": ["object", "null"]}) == [] and problems(3, {"type": ["object", "null"]}) == ["$: not of type object or null"]
+    assert problems(3, True) == [] and problems({"a": 1}, {"properties": {"a": False}}) == ["$.a: not allowed"]
+    assert problems(1.0, {"type": "integer"}) == [] and problems(1.5, {"type": "integer"}) and problems(1, {"type": "no such type"})
+
+
+@pytest.mark.parametrize("text", ["1e999", "-1e999", "[NaN]", "Infinity", "{"])
+def test_refuses_what_canonical_json_cannot_hold(text):
+    with pytest.raises(ValueError):
+        parse(text)

@@ -109,3 +109,11 @@ def test_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0]), (3, [0.0, 0.0])], "id long, vector array<float>")
     assert [(r["rank"], r["id"]) for r in neighbours.nearest(df, df.where("id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert neighbours.nearest(df.limit(0), df).count() == 0
+
+
+def test_repeated_queries_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    asked = spark.createDataFrame([rows[0], rows[0], (1, [9.0, 9.0])], "id long, vector array<double>")
+    got = neighbours.nearest(vectors, asked, share=1.0).orderBy("rank").collect()
+    assert [(r["rank"], r["id"]) for r in got] == [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]

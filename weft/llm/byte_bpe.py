@@ -17,6 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 1 << 16
 # No match of the split pattern runs from a letter or digit into a following space.
 SAFE_BOUNDARY = regex.compile(r"(?<=[\p{L}\p{N}])(?= )")
+LONG_BLANK = regex.compile(r"\p{White_Space}{10000,}+")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,8 +43,17 @@ def pieces(text: str, size: int = PIECE_CHARS):
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     """Token ids of a text without special tokens; a null text has none."""
+    text = text or ""
     ids: list[int] = []
-    for piece in pieces(text or ""):
+    start = 0
+    # The pattern takes white space before a word as one match, but for its last character. Its
+    # search fails on very long stretches, so these are encoded as that match directly.
+    for blank in LONG_BLANK.finditer(text):
+        for piece in pieces(text[start:blank.start()]):
+            ids += encoding.encode_ordinary(piece)
+        start = blank.end() - (blank.end() < len(text))
+        ids += encoding._encode_single_piece(text[blank.start():start])
+    for piece in pieces(text[start:]):
         ids += encoding.encode_ordinary(piece)
     return ids
 

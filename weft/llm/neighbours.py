@@ -77,7 +77,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 24,
     since their neighbours are hardly nearer than the rest. Scores are exact, ties go to the smaller
     id, and rows with the query's own id are left out. Vectors that are null or zero, or that hold
     null or non-finite components, take no part; only vectors of one length are compared. Repeated
-    rows count as vectors of their own.
+    rows count as vectors of their own; repeated queries as one, by the smallest vector if they differ.
     """
     checkpoint_root(vectors.sparkSession)
 
@@ -90,7 +90,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 24,
         return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
 
     data, blocks = dealt(vectors)
-    asked, groups = dealt(queries)
+    asked, groups = dealt(queries.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector")))
     data = data.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).withColumn("group", F.explode(numbers(groups)))
     asked = asked.withColumn("group", F.pmod(F.xxhash64("id", "vector"), F.lit(groups))).withColumn("block", F.explode(numbers(blocks)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from weft.llm.batches import replace_column
 from weft.session import checkpoint_root
 
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+TYPES = {"string": str, "integer": (int, float), "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
 def canonical(value) -> str:
@@ -20,22 +21,37 @@ def canonical(value) -> str:
 
 
 def parse(text: str):
-    """The value of a JSON text; NaN and infinities are errors."""
-    def refuse(name):
-        raise ValueError(name)
+    """The value of a JSON text; NaN, infinities and numbers too large for a double are errors."""
+    def finite(name):
+        value = float(name)
+        if not math.isfinite(value):
+            raise ValueError(name)
+        return value
 
-    return json.loads(text, parse_constant=refuse)
+    return json.loads(text, parse_constant=finite, parse_float=finite)
 
 
-def problems(value, schema: dict, at: str = "$") -> list[str]:
-    """Where a value departs from a schema of type, enum, minimum, maximum, items, properties, required and additionalProperties."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) != (kind == "boolean")):
-        return [f"{at}: not of type {kind}"]
+def of_type(value, kind: str) -> bool:
+    """Whether a value is of a JSON Schema type; 1.0 is an integer, and no value is of an unknown type."""
+    return (isinstance(value, TYPES.get(kind, ())) and isinstance(value, bool) == (kind == "boolean")
+            and (kind != "integer" or value == int(value)))
+
+
+def problems(value, schema: dict | bool, at: str = "$") -> list[str]:
+    """Where a value departs from a schema of type, enum, minimum, maximum, items, properties, required and additionalProperties.
+
+    ``true`` allows every value and ``false`` none; a list of types allows each of them.
+    """
+    if not isinstance(schema, dict):
+        return [] if schema else [f"{at}: not allowed"]
+    kinds = schema.get("type") or []
+    kinds = kinds if isinstance(kinds, list) else [kinds]
+    if kinds and not any(of_type(value, kind) for kind in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{at}: not an allowed value")
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         found.append(f"{at}: out of range")
     if isinstance(value, list) and "items" in schema:
         found += [p for i, x in enumerate(value) for p in problems(x, schema["items"], f"{at}[{i}]")]
@@ -51,7 +67,7 @@ def problems(value, schema: dict, at: str = "$") -> list[str]:
 
 
 def _judge(row: dict) -> tuple[list[str], str]:
-    found, arguments = [], row["arguments"]
+    found, arguments = [row["flaw"]] if row["flaw"] else [], row["arguments"]
     if row["name"] is None and not row["called"]:
         found.append("no call")
     elif row["parameters"] is None:
@@ -102,8 +118,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``schemas(name, parameters)`` hold a JSON schema for each tool. A call comes after the one it
     waits for, otherwise by turn and identifier; calls in a circle, and results without a call, come
     last. ``message`` is canonical JSON; arguments that are not JSON stay text. Of several calls,
-    results or schemas with one identifier the first by turn, then by content, counts. Rows without
-    a conversation or call identifier cannot be linked and are left out.
+    results or schemas with one identifier the first by turn, then by content, counts; different
+    further calls and results stay unlinked, each in a row of its own, and so do those without a
+    conversation or call identifier. Rows that are equal count once.
     """
     checkpoint_root(calls.sparkSession)
     key = ["conv_id", "call_id"]
@@ -112,14 +129,24 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         named = df.where(" and ".join(f"{k} is not null" for k in keys))
         return named.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_first")).select(*keys, "_first.*")
 
+    def further(df, columns, flag):
+        """Rows that no identifier leads to: repeated and missing ones."""
+        chosen = df.groupBy(*key).agg(F.min(F.struct(*columns)).alias("_first"))
+        rest = df.select(*key, *columns).distinct().join(chosen, key, "left")
+        nameless = F.col("conv_id").isNull() | F.col("call_id").isNull()
+        return (rest.where(nameless | ~F.struct(*columns).eqNullSafe(F.col("_first")))
+                .withColumn("flaw", F.when(nameless, "no identifier").otherwise("repeated identifier")).withColumn(flag, F.lit(True)).drop("_first"))
+
     asked = first(calls, key, ["turn", "name", "arguments", "after"])
     given = first(results, key, ["turn", "content"]).withColumnRenamed("turn", "answer_turn").withColumn("answered", F.lit(True))
     tools = first(schemas, ["name"], ["parameters"])
-    linked = (asked.join(_depths(asked), key).withColumn("called", F.lit(True)).join(given, key, "full").join(tools, "name", "left")
+    linked = (asked.join(_depths(asked), key).withColumn("called", F.lit(True)).join(given, key, "full")
+              .unionByName(further(calls, ["turn", "name", "arguments", "after"], "called"), allowMissingColumns=True)
+              .unionByName(further(results, ["turn", "content"], "answered"), allowMissingColumns=True).join(tools, "name", "left")
               .withColumn("turn", F.coalesce("turn", "answer_turn")))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("depth"), "turn", "call_id")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("depth"), "turn", "call_id", "flaw", "name", "arguments", "content")
     placed = linked.select("conv_id", F.row_number().over(order).alias("position"), "call_id", F.struct(
-        F.col("call_id").cast("string").alias("call_id"), "name", "arguments", "parameters", "content",
+        F.col("call_id").cast("string").alias("call_id"), "name", "arguments", "parameters", "content", "flaw",
         *(F.coalesce(c, F.lit(False)).alias(c) for c in ("called", "answered", "lost", "circular"))).alias("_call"))
 
     def prepare():
