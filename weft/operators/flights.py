@@ -9,7 +9,7 @@ arrival is departure + elapsed_time + shift, in destination-local minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.clock import MINUTES_PER_DAY, hhmm_minutes, normalize_shift
@@ -180,6 +180,12 @@ def missed_connections(flights: DataFrame, min_layover: int = 60, max_layover: i
         F.sum(pairs).alias("planned"), F.sum(F.when(missed, pairs).otherwise(0)).alias("missed"))
 
 
+def scheduled_hour() -> Column:
+    """The origin-local clock hour of a flight's scheduled departure; 2400 falls on the next day, an invalid date gives null."""
+    day = F.try_make_timestamp_ntz("year", "month", "day", F.lit(0), F.lit(0), F.lit(0))
+    return day + F.make_dt_interval(F.lit(0), F.floor(F.col("scheduled_departure") / 100).cast("int") + F.floor(F.col("scheduled_departure") % 100 / 60).cast("int"))
+
+
 def earliest_arrivals(flights: DataFrame, month: int = 12, day: int = 25, min_layover: int = 60, max_layover: int = 180) -> DataFrame:
     """``year, origin_airport, destination_airport, arrival, flights``: how soon a traveller gets anywhere by timetable.
 

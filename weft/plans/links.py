@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import links as graph
 from weft.operators.importance import page_rank as importance
+from weft.operators.link_groups import mutual_groups
 from weft.operators.ordering import number_small, top_k, with_position
 from weft.operators.routes import hop_distances
 from weft.session import scratch_path
@@ -135,6 +136,12 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance(edges.where("dst is not null"), graph.vertices(links))
 
 
+def page_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page, group_id, group_size``: groups of pages that all reach one another by following links."""
+    links, edges = _graph(spark, data_dir)
+    return mutual_groups(edges.where("dst is not null"), graph.vertices(links))
+
+
 def league_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_degree`` of the league members with at least one inbound link."""
     _, edges = _graph(spark, data_dir)

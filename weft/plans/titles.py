@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weft.operators.ordering import number_small
 from weft.operators.sampling import gather_lines, sample_indexes
+from weft.operators.similarity import similar_sets
 from weft.operators.sketches import distinct_estimate, heavy_hitters
 from weft.operators.words import (clean_stop_words, count_statistics, drop_stop_words,
                                   punct_pieces, tokenize, top_words, word_count,
@@ -76,6 +77,11 @@ def title_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_pairs(drop_stop_words(tokenize(lines), _stop_words(spark, data_dir)), lines.count())
 
 
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_a, line_b, shared, similarity``: titles that share more than half of their words, without stop words."""
+    return similar_sets(drop_stop_words(tokenize(_titles(spark, data_dir)), _stop_words(spark, data_dir)))
+
+
 def title_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``word, line_no, occurrences, weight``: which lines of a title file hold each non-stop word.
 
