@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import ngrams as ng
+from weft.operators.changes import usage_changes
 from weft.operators.ordering import top_k
 from weft.session import scratch_path
 from weft.sources.delimited import read_unquoted, write_unquoted
@@ -54,6 +55,12 @@ def ngram_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ng.group_frequency(_ngrams(spark, data_dir), "word")
 
 
+def ngram_usage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, year, share_before, share_after``: years in which a word's share of all usage changed lastingly."""
+    rows = ng.complete_rows(_ngrams(spark, data_dir)).where("count2 > 0")
+    return usage_changes(rows.select("word", F.col("count1").alias("year"), F.col("count2").cast("bigint").alias("n")))
+
+
 def ngram_top_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """``rank, word, count``: the k words with the most rows, ties by word ascending."""
     freq = ng.group_frequency(_ngrams(spark, data_dir).where(F.col("word").isNotNull()), "word")
