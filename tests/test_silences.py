@@ -29,5 +29,5 @@ def test_late_requests_and_a_restart(spark, tmp_out):
         raised.append(stores.alerts.read().count())
     assert_same_rows(silences.silences(stores.current()), [(2, 4, day(30), None), (3, 6, day(5), day(62))])
     assert raised == [2, 3, 3]
-    alerts = [tuple(r)[:3] for r in stores.alerts.read().collect()]
+    alerts = [tuple(r) for r in stores.alerts.read().select("channel_id", "request_id", "silent_since").collect()]
     assert len(alerts) == len(set(alerts)) and (1, 1, day(0)) in alerts

@@ -85,4 +85,5 @@ def usage_changes(uses: DataFrame, shortest: int = 20, caution: float = 3.0) ->
 
     words = (uses.groupBy("word", "year").agg(F.sum("n").alias("n")).groupBy("word")
              .agg(F.collect_list(F.struct("year", "n")).alias("used")))
-    return words.mapInArrow(search, schema)
+    # Few bytes take long to search here, so the words are dealt over all tasks.
+    return words.repartition(int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(search, schema)
