@@ -32,3 +32,25 @@ def test_stages(spark, tmp_path):
     assert all(len(left[i]["text"]) == left[i]["n_chars"] < 250 and shared[20:200] not in left[i]["text"] for i in (400, 401))
     assert after("source mix", cut)[1]
     assert corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens = size(ids)").count() > 100
+
+
+def test_stages_keep_other_columns_and_odd_characters(spark, tmp_path):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 8)))
+    # Made-up texts: the shared passages start and end within characters of several bytes.
+    shared = " ".join(word() for _ in range(60))
+    texts = ["� \x01 \x01\x03 " + " ".join(word() for _ in range(30)) + " " + a + shared + b for a, b in [("é", "ü"), ("è", "ö")]]
+    rows = [(i, t, "en", "s", len(t), i, [i], True, 2.5, i, "x", i) for i, t in enumerate(texts, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, n_tokens int, ids array<int>, "
+                                       "kept boolean, score double, _rows int, size string, copies int")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path))
+        assert left.columns == docs.columns
+        got = {r["doc_id"]: r for r in left.collect()}
+        assert all(tuple(got[r[0]])[5:] == r[5:] for r in rows), name
+        if name == "repeated passages":
+            assert all(got[i]["text"].startswith(t[:20]) and got[i]["text"].count("�") == 1 and len(got[i]["text"]) < 260 for i, t in enumerate(texts, 1))
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).first()
+    assert last["n_tokens"] == len(last["ids"]) and last["source_n_tokens"] == 1 and last["kept"] is True
