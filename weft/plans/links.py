@@ -13,6 +13,7 @@ from weft.operators import links as graph
 from weft.operators.importance import page_rank as importance
 from weft.operators.link_groups import mutual_groups
 from weft.operators.ordering import number_small, top_k, with_position
+from weft.operators.reach import page_reach as reach
 from weft.operators.routes import hop_distances
 from weft.session import scratch_path
 from weft.sources.tables import read_table
@@ -142,6 +143,12 @@ def page_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual_groups(edges.where("dst is not null"), graph.vertices(links))
 
 
+def page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page, reachable, closeness``: how many pages each page leads to, and how close they are."""
+    links, edges = _graph(spark, data_dir)
+    return reach(edges.where("dst is not null"), graph.vertices(links))
+
+
 def league_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page, in_degree`` of the league members with at least one inbound link."""
     _, edges = _graph(spark, data_dir)

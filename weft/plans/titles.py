@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.ordering import number_small
+from weft.operators.phrases import recurring_phrases
 from weft.operators.sampling import gather_lines, sample_indexes
 from weft.operators.similarity import similar_sets
 from weft.operators.sketches import distinct_estimate, heavy_hitters
@@ -82,6 +83,11 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sets(drop_stop_words(tokenize(_titles(spark, data_dir)), _stop_words(spark, data_dir)))
 
 
+def title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``phrase, words, lines``: phrases of any length that at least three titles hold, unless a longer one says as much."""
+    return recurring_phrases(tokenize(_titles(spark, data_dir)), _stop_words(spark, data_dir))
+
+
 def title_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``word, line_no, occurrences, weight``: which lines of a title file hold each non-stop word.
 
