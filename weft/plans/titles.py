@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weft.operators.ordering import number_small
 from weft.operators.phrases import recurring_phrases
 from weft.operators.sampling import gather_lines, sample_indexes
+from weft.operators.search import best_lines
 from weft.operators.similarity import similar_sets
 from weft.operators.sketches import distinct_estimate, heavy_hitters
 from weft.operators.words import (clean_stop_words, count_statistics, drop_stop_words,
@@ -104,6 +105,17 @@ def title_search_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{base}/index")
 
 
+def title_search_results(spark: SparkSession, data_dir: str, every: int = 1000) -> DataFrame:
+    """``search_id, position, line_no, score``: the ten titles that best match each search.
+
+    The searches are the texts of the titles whose number is a multiple of ``every``; all titles are searched.
+    """
+    lines = _titles(spark, data_dir)
+    tokens = drop_stop_words(tokenize(lines), _stop_words(spark, data_dir))
+    searches = tokens.where(F.col("line_no") % every == 0).select(F.col("line_no").alias("search_id"), "word")
+    return best_lines(tokens, lines.count(), searches)
+
+
 def title_word_counts_punct_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count`` when only punctuation splits, so pieces keep their spaces and are not trimmed."""
     return word_count(kept_pieces(spark, data_dir))
