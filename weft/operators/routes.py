@@ -162,21 +162,22 @@ def route_hop_distances(requests: DataFrame, key: str = "request_id", seeds: Dat
     """``key, source, destination, distance`` for route graph strings of any size.
 
     The parsing rules are those of ``parse_route_edges``. A graph travels as one row with a few of
-    its sources at a time, and these rows are dealt evenly over the tasks before the search, so
-    neither many graphs in one file nor one large graph waits for a single task. ``seeds``
-    (``key, source``) limits the sources.
+    its sources at a time, all sources or those in ``seeds``, and these rows are dealt evenly over the tasks before the search, so
+    neither many graphs in one file nor one large graph waits for a single task. ``seeds`` are pairs of
+    ``key, source``. A graph must fit into a row; ``hop_distances`` takes those that don't, as edges.
     """
     parts = F.transform(F.filter(F.split("graph", ",", -1), lambda s: s != ""), lambda s: F.split(s, "->", -1))
     edges = F.array_distinct(F.transform(F.filter(parts, lambda p: F.size(p) >= 2), lambda p: F.array(p[0], p[1])))
     graphs = (requests.where(F.col("graph").isNotNull()).select(F.col(key).alias("key"), edges.alias("pairs"))
               .select("key", F.flatten("pairs").alias("edges"), F.array_distinct(F.transform("pairs", lambda e: e[0])).alias("starts")))
-    if seeds is None:
-        first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("starts"), F.lit(1)), F.lit(SOURCES_AT_ONCE)))
-        asked = graphs.withColumn("at", first).select("key", "edges", F.slice("starts", F.col("at"), SOURCES_AT_ONCE).alias("sources"))
-    else:
+    if seeds is not None:
+        # A graph's asked names are narrowed to its own before they are gathered, so they fit where the graph does.
+        named = graphs.select("key", F.explode("starts").alias("source"))
         wanted = seeds.where(F.col("source").isNotNull()).select(F.col(key).alias("key"), "source").distinct()
-        asked = (graphs.join(wanted, "key").where(F.array_contains("starts", F.col("source")))
-                 .select("key", "edges", F.array("source").alias("sources")))
+        asked_of = wanted.join(named, ["key", "source"]).groupBy("key").agg(F.collect_list("source").alias("starts"))
+        graphs = graphs.drop("starts").join(asked_of, "key")
+    first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("starts"), F.lit(1)), F.lit(SOURCES_AT_ONCE)))
+    asked = graphs.withColumn("at", first).select("key", "edges", F.slice("starts", F.col("at"), SOURCES_AT_ONCE).alias("sources"))
 
     def search(batches):
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weft.operators import flights as fl
+from weft.operators.forecast import forecast_arrival_delays
 from weft.session import scratch_path
 from weft.sources.delimited import read_report_csv, write_report_csv
 from weft.sources.tables import read_table
@@ -68,6 +69,11 @@ def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.earliest_arrivals(_flights(spark, data_dir))
 
 
+def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each departed flight of the latest month will probably arrive, learned from all earlier months."""
+    return forecast_arrival_delays(_flights(spark, data_dir))
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection route: the connections its schedule offers and how many were missed."""
     return fl.missed_connections(_flights(spark, data_dir))

@@ -99,7 +99,8 @@ def orphan_pages_text_order(spark: SparkSession, data_dir: str, out_dir: str | N
     """``position, page``: orphans under the sole-self-link rule, ordered by page id compared as text, written in order."""
     orphans = graph.orphan_pages(_parsed(spark, data_dir).links, self_links="ignore_if_sole")
     ordered = with_position(orphans, [F.col("page").cast("string")])
-    write_key_values(ordered.orderBy("position"), _out(spark, out_dir, "orphan_pages_text_order"), "page")
+    # Numbered rows stay in order within and across partitions, and files are named by partition.
+    write_key_values(ordered, _out(spark, out_dir, "orphan_pages_text_order"), "page")
     return ordered.select("position", "page")
 
 
