@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from weft.llm import blocks
 from weft.session import checkpoint_root
 
-DEPTH = 4
+DEPTH = 6
 END = b"\xff"
 PAIR_BITS = 16
 GRAM_PARTS = 1 << 24
@@ -35,9 +36,21 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3)) - np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
 
 
+# Most contexts are rare, so the logarithms of small counts are looked up.
+SMALL = {plus: log_gamma(np.arange(4096) + plus) for plus in (0.5, 1.0)}
+
+
+def log_gamma_of_count(count: np.ndarray, plus: float) -> np.ndarray:
+    """``log_gamma(count + plus)`` for whole numbers, where ``plus`` is 0.5 or 1."""
+    out = SMALL[plus][np.minimum(count, len(SMALL[plus]) - 1).astype(np.int64)]
+    large = count >= len(SMALL[plus])
+    out[large] = log_gamma(count[large] + plus)
+    return out
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return log_gamma_of_count(zeros, 0.5) + log_gamma_of_count(ones, 0.5) - log_gamma_of_count(zeros + ones, 1.0) - np.log(np.pi)
 
 
 def decisions(symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,69 +60,72 @@ def decisions(symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return whole >> (8 - place), (whole >> (7 - place)) & 1
 
 
-class Level:
-    """Counts and mixing weights of all contexts of one depth; arrays have a row for each context."""
+class Weighted:
+    """Counts of both outcomes of some decisions, and how each weighs its own estimate against the deeper ones."""
 
-    def __init__(self, counts: np.ndarray, deeper: np.ndarray | None):
-        self.counts = counts
-        own = log_estimate(counts[..., 0], counts[..., 1])
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None):
+        self.zeros, self.ones, self.deepest = zeros, ones, deeper is None
+        own = log_estimate(zeros, ones)
         self.odds = np.zeros_like(own) if deeper is None else own - deeper
         self.coded = own if deeper is None else np.logaddexp(own, deeper) - np.log(2)
 
-    def mix(self, context, node, bit, deeper):
-        """Probability of an outcome from this depth's estimate and that of the deeper ones."""
-        counts = self.counts[context, node]
-        own = (np.take_along_axis(counts, bit[..., None], -1)[..., 0] + 0.5) / (counts.sum(-1) + 1.0)
-        if deeper is None:
+    def mix(self, at, bit: np.ndarray, deeper: np.ndarray | None) -> np.ndarray:
+        """Probability of an outcome of the decisions ``at``, given that by the deeper estimates."""
+        zeros, ones = self.zeros[at], self.ones[at]
+        own = (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1.0)
+        if self.deepest:
             return own
-        weight = 1 / (1 + np.exp(-np.clip(self.odds[context, node], -700, 700)))
+        weight = 1 / (1 + np.exp(-np.clip(self.odds[at], -700, 700)))
         return weight * own + (1 - weight) * deeper
 
 
 class Subtree:
     """The contexts that end in one pair of bytes.
 
-    ``keys`` are byte strings as numbers: the bytes before, nearest first, then the byte itself.
+    ``keys`` are distinct sorted byte strings as numbers: the bytes before, nearest first, then the
+    byte itself. In that order, all strings that share a context and the first bits of the byte are
+    neighbours, so each decision is a run of strings, and only decisions that occur take room.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.levels, self.contexts = [], []
-        node, bit = decisions(keys >> np.uint64(8 * (7 - DEPTH)) & np.uint64(255))
-        deeper = above = None
+        self.keys, self.levels = keys, []
+        keys = keys >> np.uint64(8 * (7 - DEPTH))
+        shorter = below = None
         for depth in range(DEPTH, 1, -1):
-            contexts, which = np.unique(keys >> np.uint64(64 - 8 * depth), return_inverse=True)
-            at = (which[:, None] * 256 + node) * 2 + bit
-            table = np.bincount(at.ravel(), np.repeat(counts, 8), len(contexts) * 512).reshape(-1, 256, 2)
-            if above is not None:
-                parent = np.searchsorted(contexts, self.contexts[-1] >> np.uint64(8))
-                deeper = np.zeros((len(contexts), 256))
-                np.add.at(deeper, parent, above)
-            self.levels.append(Level(table, deeper))
-            self.contexts.append(contexts)
-            above = self.levels[-1].coded
-
-    def log10(self, keys: np.ndarray, top: list[Level]) -> np.ndarray:
+            if below is not None:
+                # Without the furthest byte of the context.
+                keys, shorter = np.unique(keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
+                counts = np.bincount(shorter, counts, len(keys))
+            level = []
+            for place in range(8):
+                decision = keys >> np.uint64(8 - place)
+                new = np.ones(len(keys), bool)
+                new[1:] = decision[1:] != decision[:-1]
+                first, run = np.flatnonzero(new), np.cumsum(new) - 1
+                every = np.bincount(run, counts, len(first))
+                ones = np.bincount(run, counts * (keys >> np.uint64(7 - place) & np.uint64(1)), len(first))
+                deeper = None if below is None else np.bincount(run[shorter[below[place][0]]], below[place][2].coded, len(first))
+                level.append((first, run, Weighted(every - ones, ones, deeper)))
+            self.levels.append((shorter, level))
+            below = level
+        self.symbols = (keys & np.uint64(255)).astype(np.int64)
+
+    def top(self) -> list[tuple[np.ndarray, Weighted]]:
+        """The nodes and weighted counts of the decisions after the pair of bytes alone."""
+        return [((256 + self.symbols[first]) >> (8 - place), weighted) for place, (first, _, weighted) in enumerate(self.levels[-1][1])]
+
+    def log10(self, keys: np.ndarray, top: list[Weighted]) -> np.ndarray:
         """Log10 probability of each key's last byte after the others; every key must be in the tree."""
         node, bit = decisions(keys >> np.uint64(8 * (7 - DEPTH)) & np.uint64(255))
-        p = None
-        for i, (level, contexts) in enumerate(zip(self.levels, self.contexts)):
-            which = np.searchsorted(contexts, keys >> np.uint64(64 - 8 * (DEPTH - i)))
-            p = level.mix(which[:, None], node, bit, p)
         last = (keys >> np.uint64(56)).astype(np.int64)
-        p = top[0].mix(last[:, None], node, bit, p)
-        p = top[1].mix(np.zeros_like(last)[:, None], node, bit, p)
-        return np.log10(p).sum(1)
-
-
-def number_distinct(codes: np.ndarray, size: int) -> tuple[np.ndarray, int]:
-    """Codes below ``size`` renumbered without gaps, in their order, and how many there are."""
-    if size > 16 * len(codes) + (1 << 20):
-        found, which = np.unique(codes, return_inverse=True)
-        return which, len(found)
-    used = np.zeros(size, bool)
-    used[codes] = True
-    numbers = np.cumsum(used, dtype=np.int64)
-    return numbers[codes] - 1, int(numbers[-1]) if size else 0
+        at, p, total = np.searchsorted(self.keys, keys), [None] * 8, np.zeros(len(keys))
+        for shorter, level in self.levels:
+            at = at if shorter is None else shorter[at]
+            p = [weighted.mix(run[at], bit[:, i], p[i]) for i, (_, run, weighted) in enumerate(level)]
+        for i in range(8):
+            after_one = top[0].mix((last, node[:, i]), bit[:, i], p[i])
+            total += np.log10(top[1].mix(node[:, i], bit[:, i], after_one))
+        return total
 
 
 class Grams:
@@ -120,18 +136,14 @@ class Grams:
         sizes = np.array([len(t) + 1 for t in texts], np.int64)
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
-        at = np.arange(self.ends[-1] if len(texts) else 0) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), sizes)
-        symbols, n = number_distinct(stream.astype(np.int64), 256)
-        self.which, count = symbols[at - 1], n
-        for back in [*range(2, DEPTH + 1), 0]:
-            self.which, count = number_distinct(self.which * n + symbols[at - back], count * n)
-        example = np.zeros(count, np.int64)
-        example[self.which] = at
-        keys = np.zeros(count, np.uint64)
+        keys = np.zeros(max(0, len(stream) - DEPTH), np.uint64)
         for i, back in enumerate([*range(1, DEPTH + 1), 0]):
-            keys |= stream[example - back].astype(np.uint64) << np.uint64(56 - 8 * i)
-        order = np.argsort(keys)
-        self.keys = keys[order]
+            keys |= stream[DEPTH - back:len(stream) - back].astype(np.uint64) << np.uint64(56 - 8 * i)
+        # Strings that end in the filling before a text are none of its own.
+        inside = np.arange(self.ends[-1] if len(texts) else 0) + np.repeat(DEPTH * np.arange(len(texts)), sizes)
+        self.which, distinct = pd.factorize(keys[inside])
+        order = np.argsort(distinct)
+        self.keys = distinct[order]
         self.rank = np.argsort(order)
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
@@ -181,7 +193,7 @@ def _merge(table: pa.Table, bits: int, keep: bool = False):
     return distinct, np.bincount(which, counts, len(distinct)), which
 
 
-def learn(stored: DataFrame) -> tuple[DataFrame, list[Level]]:
+def learn(stored: DataFrame) -> tuple[DataFrame, list[Weighted]]:
     """Counts of all byte strings in the training texts, by their last two context bytes, and the top of the tree.
 
     The top has 257 contexts of 255 decisions at most, whatever the corpus.
@@ -202,18 +214,17 @@ def learn(stored: DataFrame) -> tuple[DataFrame, list[Level]]:
     def tops(batches):
         for batch in batches:
             for part, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "keys", "counts"))):
-                level = Subtree(np.frombuffer(keys, "<u8"), np.frombuffer(counts, "<i8")).levels[-1]
-                node = np.flatnonzero(level.counts[0].sum(1))
-                yield pa.RecordBatch.from_pydict({"last": pa.array([part >> 8] * len(node), pa.int32()), "node": pa.array(node, pa.int32()),
-                                                  "zeros": level.counts[0, node, 0], "ones": level.counts[0, node, 1], "coded": level.coded[0, node]})
+                for node, found in Subtree(np.frombuffer(keys, "<u8"), np.frombuffer(counts, "<i8")).top():
+                    yield pa.RecordBatch.from_pydict({"last": pa.array([part >> 8] * len(node), pa.int32()), "node": pa.array(node, pa.int32()),
+                                                      "zeros": found.zeros, "ones": found.ones, "coded": found.coded})
 
     rows = (counted.mapInArrow(tops, "last int, node int, zeros double, ones double, coded double").groupBy("last", "node")
             .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("coded")).toPandas())
     counts, coded = np.zeros((256, 256, 2)), np.zeros((256, 256))
     counts[rows["last"], rows["node"]] = rows[["zeros", "ones"]].to_numpy()
     coded[rows["last"], rows["node"]] = rows["coded"]
-    first = Level(counts, coded)
-    return counted, [first, Level(counts.sum(0, keepdims=True), first.coded.sum(0, keepdims=True))]
+    first = Weighted(counts[..., 0], counts[..., 1], coded)
+    return counted, [first, Weighted(first.zeros.sum(0), first.ones.sum(0), first.coded.sum(0))]
 
 
 def score_texts(docs: DataFrame, text: str = "text", train: str = "train") -> DataFrame:
