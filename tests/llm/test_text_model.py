@@ -58,7 +58,7 @@ class SlowTree:
 def test_scores_match_definition(spark):
     rng = random.Random(8)
     words = ["".join(rng.choice("abcdé") for _ in range(rng.randint(1, 6))) for _ in range(40)]
-    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 30))) for _ in range(60)] + [None, "", "New WORDS\x0bonly", "a" * 3000, "a a", "a a"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 30))) for _ in range(60)] + [None, "", "New WORDS\x0bonly", "a" * 9000, "a a", "a a"]
     rows = [(i, t, i % 5 != 1, "x") for i, t in enumerate(texts)]
     got = {r["doc_id"]: r for r in text_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean, score string").drop("score").repartition(3)).collect()}
     lower = [(t or "").encode().lower() for t in texts]

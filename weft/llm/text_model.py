@@ -43,8 +43,8 @@ SMALL = {plus: log_gamma(np.arange(4096) + plus) for plus in (0.5, 1.0)}
 def log_gamma_of_count(count: np.ndarray, plus: float) -> np.ndarray:
     """``log_gamma(count + plus)`` for whole numbers, where ``plus`` is 0.5 or 1."""
     out = SMALL[plus][np.minimum(count, len(SMALL[plus]) - 1).astype(np.int64)]
-    large = np.flatnonzero(count >= len(SMALL[plus]))
-    if len(large):
+    large = count >= len(SMALL[plus])
+    if large.any():
         out[large] = log_gamma(count[large] + plus)
     return out
 
