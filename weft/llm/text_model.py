@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from weft.llm import blocks
 from weft.session import checkpoint_root
 
-DEPTH = 6
+DEPTH = 5
 END = b"\xff"
 PAIR_BITS = 16
 GRAM_PARTS = 1 << 24
@@ -145,7 +145,8 @@ class Grams:
         self.which, distinct = pd.factorize(keys[inside])
         order = np.argsort(distinct)
         self.keys = distinct[order]
-        self.rank = np.argsort(order)
+        self.rank = np.empty_like(order)
+        self.rank[order] = np.arange(len(order))
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """How often each key occurs in the chosen texts."""
