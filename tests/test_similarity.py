@@ -1,6 +1,7 @@
 import random
 
 from tests.helpers import assert_same_rows
+from weft.operators.similarity import possible_pairs
 from weft.plans import titles
 
 STOP = ["the", "of"]
@@ -27,3 +28,9 @@ def test_equals_comparing_all_pairs(spark, tmp_out):
     want = slow_pairs(lines)
     assert (900, 901, 2000, 2 / 3) in want and len(want) > 100
     assert_same_rows(titles.similar_titles(spark, tmp_out), want, ["line_a", "line_b", "shared", "similarity"])
+
+
+def test_sets_that_share_one_word_do_not_meet(spark):
+    sets = [(i, [f"a{i % 7}", f"b{i}", "common"][:2 + i % 2], 2 + i % 2) for i in range(400)] + [(900, ["a1", "b1"], 2)]
+    got = possible_pairs(spark.createDataFrame(sets, "line long, words array<string>, size int")).collect()
+    assert [tuple(r) for r in got] == [(1, 900)]
