@@ -3,6 +3,7 @@ import random
 
 from tests.helpers import assert_same_rows
 from tests.test_flights import SCHEMA, flight
+from weft.operators import journeys
 from weft.operators.flights import earliest_arrivals
 
 
@@ -52,3 +53,13 @@ def test_equals_search_over_all_journeys(spark):
 
 def test_no_flights(spark):
     assert earliest_arrivals(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_flights_of_one_day_take_one_round(spark, monkeypatch):
+    rounds, keep = [], journeys.materialize
+    monkeypatch.setattr(journeys, "materialize", lambda df: rounds.append(1) or keep(df))
+    legs = [("AA", f"P{i}", 100 * i, f"P{i + 1}", 100 * i + 40) for i in range(1, 14)]
+    got = journeys.fewest_flights(spark.createDataFrame(legs, "airline string, origin string, departs long, airport string, lands long"),
+                                  spark.createDataFrame([("AA", "P1", 40, "P0")], "airline string, airport string, lands long, start string"), 60, 180)
+    assert_same_rows(got, [(f"P{i}", 100 * i - 60, "P0", i) for i in range(1, 15)], ["airport", "lands", "start", "flights"])
+    assert len(rounds) <= 7

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.clock import MINUTES_PER_DAY, hhmm_minutes, normalize_shift
-from weft.operators.routes import hop_distances
+from weft.operators.journeys import fewest_flights
 
 LEG_COLUMNS = ("month", "airline", "origin_airport", "destination_airport", "departure_delay", "arrival_delay")
 
@@ -194,33 +194,21 @@ def earliest_arrivals(flights: DataFrame, month: int = 12, day: int = 25, min_la
     time, ``flights`` the fewest flights that get there by then. Flights without a valid date are left out.
 
     Being early is not always better, since a flight may leave too late to wait for. The search therefore
-    runs over landings (airline, airport, minute), each found once for each start: links lead from a
-    landing to those that the next flight allows, and the distance is the number of flights.
+    runs over landings (airline, airport, minute), each with the fewest flights from each start.
     """
-    width = max_layover - min_layover + 1
     date = F.try_make_timestamp_ntz("year", "month", "day", F.lit(0), F.lit(0), F.lit(0)).cast("date")
     clock = hhmm_minutes(F.col("scheduled_departure"))
     shift = normalize_shift(hhmm_minutes(F.col("scheduled_arrival")) - (clock + F.col("scheduled_time")) % MINUTES_PER_DAY)
     departs = F.unix_date(date).cast("long") * MINUTES_PER_DAY + clock
-    legs = flights.select("airline", "origin_airport", "destination_airport", date.alias("date"), departs.alias("departs"),
+    legs = flights.select("airline", F.col("origin_airport").alias("origin"), F.col("destination_airport").alias("airport"), date.alias("date"), departs.alias("departs"),
                           (departs + F.col("scheduled_time") + shift).alias("lands")).where("departs is not null and lands is not null").distinct()
     first = legs.where((F.month("date") == month) & (F.dayofmonth("date") == day))
-    landing = lambda airport, minute: F.concat_ws(" ", F.lit("at"), airport, minute.cast("string"))
-    begin = F.concat_ws(" ", F.lit("from"), "origin_airport", F.year("date").cast("string"))
-    starts = first.select("airline", begin.alias("src"), landing(F.col("destination_airport"), F.col("lands")).alias("dst"))
+    begun = first.select("airline", "airport", "lands", F.concat_ws(" ", F.year("date").cast("string"), "origin").alias("start"))
     # Nothing that leaves before the first such day can be part of a journey.
     later = legs.join(first.agg(F.min("departs").alias("opens")), F.col("departs") >= F.col("opens"))
-    low = F.floor((F.col("lands") + min_layover) / width)
-    landed = (later.select("airline", F.col("destination_airport").alias("airport"), "lands").distinct()
-              .withColumn("bucket", F.explode(F.array(low, low + 1))))
-    onward = later.select("airline", F.col("origin_airport").alias("airport"), "departs", "destination_airport", F.col("lands").alias("next"),
-                          F.floor(F.col("departs") / width).alias("bucket"))
-    met = landed.join(onward, ["airline", "airport", "bucket"]).where((F.col("departs") - F.col("lands")).between(min_layover, max_layover))
-    links = met.select("airline", landing(F.col("airport"), F.col("lands")).alias("src"), landing(F.col("destination_airport"), F.col("next")).alias("dst"))
-    found = hop_distances(starts.union(links), "airline", starts.select("airline", F.col("src").alias("source")))
-    part = lambda name, i: F.element_at(F.split(name, " "), i)
-    reached = found.select(part("source", -1).cast("int").alias("year"), part("source", 2).alias("origin_airport"),
-                           part("destination", 2).alias("destination_airport"), F.struct(part("destination", -1).cast("long").alias("minute"), "distance").alias("way"))
+    found = fewest_flights(later.select("airline", "origin", "departs", "airport", "lands"), begun, min_layover, max_layover)
+    reached = found.select(F.substring_index("start", " ", 1).cast("int").alias("year"), F.expr("substring(start, instr(start, ' ') + 1)").alias("origin_airport"),
+                           F.col("airport").alias("destination_airport"), F.struct(F.col("lands").alias("minute"), F.col("flights").alias("distance")).alias("way"))
     best = reached.where("origin_airport <> destination_airport").groupBy("year", "origin_airport", "destination_airport").agg(F.min("way").alias("way"))
     arrival = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, way.minute)")
     return best.select("year", "origin_airport", "destination_airport", arrival.alias("arrival"), F.col("way.distance").alias("flights"))
