@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.helpers import assert_same_rows
+from weft.operators import phrases
 from weft.operators.phrases import recurring_phrases
 from weft.operators.words import tokenize
 
@@ -42,3 +43,12 @@ def test_equals_counting_every_phrase(spark, longest, task_units):
 def test_no_lines(spark):
     lines = spark.createDataFrame([], "line_no long, text string")
     assert recurring_phrases(tokenize(lines), spark.createDataFrame([], "word string")).isEmpty()
+
+
+def test_short_phrases_are_counted_without_gathering_their_lines(spark, monkeypatch):
+    grown, grower = [], phrases._grower
+    monkeypatch.setattr(phrases, "_grower", lambda length, min_lines: grown.append(length) or grower(length, min_lines))
+    lines = spark.createDataFrame([(i, f"x{i} red the fox y{i}") for i in range(4)], "line_no long, text string")
+    got = recurring_phrases(tokenize(lines), spark.createDataFrame([("the",)], "word string"))
+    assert_same_rows(got, [("red the fox", 3, 4)], ["phrase", "words", "lines"])
+    assert min(grown) >= 4

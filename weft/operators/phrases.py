@@ -14,6 +14,8 @@ from weft.session import materialize
 
 # A unit is a word with the stop words before it, so that a phrase begins and ends with a word.
 LAST_WORD = "substring_index({}, ' ', -1)"
+# Phrases of fewer units are extended on the cluster: most recur by chance and end there.
+GROWN_FROM = 4
 
 
 def word_units(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -101,22 +103,25 @@ def recurring_phrases(tokens: DataFrame, stop_words: DataFrame, min_lines: int =
     A phrase that is part of a longer one with equally many lines is left out. Stop words count inside a phrase,
     not at its ends. Equal lines are folded first.
 
-    Phrases start as pairs of words. The lines of a recurring pair are handed to one task, which grows it to any
-    length, if they have ``task_units`` words or fewer. A more common pair is extended by a word on the
-    cluster instead, which splits its lines into smaller groups, until each fits a task.
+    Phrases start as pairs of words and are extended by a word at a time on the cluster. From ``GROWN_FROM`` units on
+    few are left. The lines of such a phrase are handed to one task, which grows it to any length, if they have
+    ``task_units`` words or fewer. A more common phrase is extended on, which splits its lines into smaller
+    groups, until each fits a task.
     """
     lines = materialize(word_units(tokens, stop_words))
     result, length, found = None, 2, _occurrences(lines, 2)
     while True:
         phrases = materialize(_summary(found, min_lines))
-        small = phrases.where(F.col("work") <= task_units).select("phrase")
-        members = found.join(small, "phrase").select("phrase", "line").distinct().join(lines, "line")
-        grown = members.groupBy("phrase").applyInPandas(_grower(length, min_lines), "phrase string, words int, lines bigint")
-        result = grown if result is None else result.union(grown)
-        common = materialize(phrases.where(F.col("work") > task_units))
-        if common.isEmpty():
-            return result
-        result = result.union(_unextended(found, common))
+        common = phrases
+        if length >= GROWN_FROM:
+            small = phrases.where(F.col("work") <= task_units).select("phrase")
+            members = found.join(small, "phrase").select("phrase", "line").distinct().join(lines, "line")
+            result = result.union(members.groupBy("phrase").applyInPandas(_grower(length, min_lines), "phrase string, words int, lines bigint"))
+            common = materialize(phrases.where(F.col("work") > task_units))
+            if common.isEmpty():
+                return result
+        whole = _unextended(found, common)
+        result = whole if result is None else result.union(whole)
         length += 1
         found = _occurrences(lines, length).join(common.select(F.col("phrase").alias("start")), "start", "left_semi")
 
