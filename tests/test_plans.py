@@ -1,7 +1,10 @@
 """Physical plan checks: no Python in hot paths, no Cartesian products, pushed filters, take-ordered top-k."""
 
+import re
+
 import pytest
 
+from weft.operators.words import word_pairs
 from weft.plans import flights, heroes, links, ngrams, routes, titles
 
 
@@ -49,3 +52,9 @@ def test_word_counts_aggregate_before_shuffle(spark, sf001):
 def test_hub_join_uses_time_buckets(spark, sf001):
     text = plan(flights.one_stop_connection_counts(spark, sf001))
     assert "bucket" in text
+
+
+def test_word_pairs_are_made_in_more_tasks_for_more_lines(spark):
+    tokens = spark.createDataFrame([(1, "fox"), (1, "owl")], "line_no long, word string")
+    for lines, tasks in ((60_000, 3), (1_000_000, 41)):
+        assert re.search(rf"hashpartitioning\(line_no#\d+L, {tasks}\), REPARTITION_BY_NUM", plan(word_pairs(tokens, lines)))
