@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 from tests.helpers import assert_same_rows
+from weft.operators.search import deciding_levels
 from weft.plans import titles
 
 STOP = ["the"]
@@ -39,3 +40,11 @@ def test_no_titles(spark, tmp_out):
     spark.createDataFrame([], "line_no long, text string").write.parquet(f"{tmp_out}/titles.parquet")
     spark.createDataFrame([], "word string").write.parquet(f"{tmp_out}/stop_words.parquet")
     assert titles.title_search_results(spark, tmp_out).isEmpty()
+
+
+def test_common_words_are_read_only_without_rare_ones(spark):
+    # Search 1 has a word rare enough to decide it; in search 2 too few lines hold the rare word.
+    parts = spark.createDataFrame([(1, "rare", 9.0, [5, 12], 12.0, 8.0), (1, "common", 2.0, [5, 12], 3.0, 2.0), (1, "usual", 2.5, [12], 3.5, 2.0),
+                                   (2, "once", 9.0, [12], 12.0, 0.0), (2, "common", 2.0, [5, 12], 3.0, 2.0)],
+                                  "set long, word string, rarity double, levels array<long>, most double, sure double")
+    assert {tuple(r) for r in deciding_levels(parts).collect()} == {(1, "rare", 5), (1, "rare", 12), (2, "once", 12), (2, "common", 12)}
