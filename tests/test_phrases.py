@@ -45,6 +45,15 @@ def test_no_lines(spark):
     assert recurring_phrases(tokenize(lines), spark.createDataFrame([], "word string")).isEmpty()
 
 
+def test_repeats_in_a_line_and_odd_lines(spark):
+    # Made-up titles: a phrase counts once a line, lines with one number are one line, and a missing text has no words.
+    texts = [(1, "red fox red fox"), (2, "the of red the of the fox the"), (3, "Red fox"), (4, "red the of the fox"), (5, "red the of the fox owl"),
+             (6, None), (7, ""), (None, "red fox")]
+    lines = spark.createDataFrame([*texts, (3, "Red fox")], "line_no long, text string")
+    got = recurring_phrases(tokenize(lines.repartition("line_no")), spark.createDataFrame([("the",), ("of",), (None,)], "word string"))
+    assert_same_rows(got, [("red fox", 2, 3), ("red the of the fox", 5, 3)])
+
+
 def test_short_phrases_are_counted_without_gathering_their_lines(spark, monkeypatch):
     grown, grower = [], phrases._grower
     monkeypatch.setattr(phrases, "_grower", lambda length, min_lines: grown.append(length) or grower(length, min_lines))

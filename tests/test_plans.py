@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from weft.operators.phrases import _common_runs, word_units
 from weft.operators.words import word_pairs
 from weft.plans import flights, heroes, links, ngrams, routes, titles
 
@@ -58,3 +59,15 @@ def test_word_pairs_are_made_in_more_tasks_for_more_lines(spark):
     tokens = spark.createDataFrame([(1, "fox"), (1, "owl")], "line_no long, word string")
     for lines, tasks in ((60_000, 3), (1_000_000, 41)):
         assert re.search(rf"hashpartitioning\(line_no#\d+L, {tasks}\), REPARTITION_BY_NUM", plan(word_pairs(tokens, lines)))
+
+
+def test_words_of_a_title_meet_without_another_shuffle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(titles, "recurring_phrases", word_units)
+    ways = re.findall(r"hashpartitioning\(line_no#\d+L?, \d+\), (\w+)", plan(titles.title_phrases(spark, sf001)))
+    assert ways == ["REPARTITION_BY_COL"]
+
+
+def test_short_phrases_are_counted_with_one_shuffle(spark):
+    lines = spark.createDataFrame([(1, 1, ["a", "b", "a", "b"])], "line long, lines long, units array<string>")
+    text = plan(_common_runs(lines, 2, 3))
+    assert text.count("hashpartitioning(phrase") == text.count("hashpartitioning(") == 1 and "partial_sum" in text

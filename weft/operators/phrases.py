@@ -31,20 +31,57 @@ def word_units(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     # What follows the last word has no word of its own.
     ended = units.select("line_no", F.expr("slice(units, 1, size(units) - 1)").alias("units")).where(F.size("units") > 1)
     headed = ended.withColumn("units", F.expr(f"concat(array({LAST_WORD.format('units[0]')}), slice(units, 2, size(units)))"))
-    return headed.groupBy("units").agg(F.min("line_no").alias("line"), F.count("*").alias("lines")).select("line", "lines", "units")
+    folded = headed.groupBy(F.array_join("units", "\n").alias("text")).agg(F.min("line_no").alias("line"), F.count("*").alias("lines"))
+    return folded.select("line", "lines", F.split("text", "\n").alias("units"))
 
 
-def _occurrences(lines: DataFrame, length: int) -> DataFrame:
-    """``phrase, start, line, lines, size, before, after``: every run of ``length`` units, ``start`` being all but its last."""
+def _run(length: int) -> str:
+    """The ``length`` units from place ``at`` on, a line each. The first one stands without its stop words."""
+    return f"concat_ws('\n', {LAST_WORD.format('units[at]')}, slice(units, at + 2, {length - 1}))"
+
+
+def _start(length: int) -> Column:
+    """All but the last unit of a ``phrase`` of ``length`` units."""
+    return F.substring_index("phrase", "\n", length - 1)
+
+
+def _end() -> Column:
+    """All but the first unit of a ``phrase``, without the stop words at its beginning."""
+    return F.regexp_replace("phrase", r"^[^\n]*+\n(?:[^\n ]*+ )*+", "")
+
+
+def _common_runs(lines: DataFrame, length: int, min_lines: int) -> DataFrame:
+    """``phrase, lines``: every run of ``length`` units that at least ``min_lines`` lines hold.
+
+    A line is stored once, so its repeats are dropped before anything is shuffled.
+    """
+    runs = F.array_distinct(F.expr(f"transform(sequence(0, size(units) - {length}), at -> {_run(length)})"))
+    held = lines.where(F.size("units") >= length).select(F.explode(runs).alias("phrase"), "lines")
+    return held.groupBy("phrase").agg(F.sum("lines").alias("lines")).where(F.col("lines") >= min_lines)
+
+
+def _not_in_longer(phrases: DataFrame, longer: DataFrame, length: int) -> DataFrame:
+    """``phrase, words, lines`` of the ``phrases`` that are in none of the ``longer`` ones, of ``length`` units, with equally many lines."""
+    parts = longer.select(F.explode(F.array(_start(length), _end())).alias("phrase"), "lines")
+    return _listed(phrases.join(parts, ["phrase", "lines"], "left_anti"))
+
+
+def _listed(phrases: DataFrame) -> DataFrame:
+    text = F.translate("phrase", "\n", " ")
+    return phrases.select(text.alias("phrase"), F.size(F.split(text, " ")).alias("words"), "lines")
+
+
+def _occurrences(lines: DataFrame, length: int, starts: DataFrame) -> DataFrame:
+    """``phrase, line, lines, size, before, after``: every run of ``length`` units that begins with a phrase of ``starts``."""
     at = lines.where(F.size("units") >= length).select("*", F.explode(F.sequence(F.lit(0), F.size("units") - length)).alias("at"))
-    run = lambda n: F.expr(f"concat_ws(' ', {LAST_WORD.format('units[at]')}, slice(units, at + 2, {n - 1}))")
-    return at.select(run(length).alias("phrase"), run(length - 1).alias("start"), "line", "lines", F.size("units").alias("size"),
+    runs = at.select(F.expr(_run(length)).alias("phrase"), "line", "lines", F.size("units").alias("size"),
                      F.expr(f"if(at > 0, concat({LAST_WORD.format('units[at - 1]')}, ' ', units[at]), null)").alias("before"),
                      F.expr(f"get(units, at + {length})").alias("after"))
+    return runs.withColumn("start", _start(length)).join(starts.select(F.col("phrase").alias("start")), "start", "left_semi").drop("start")
 
 
 def _summary(found: DataFrame, min_lines: int) -> DataFrame:
-    """``phrase, lines, work``: phrases of enough lines that do not always follow the same word.
+    """``phrase, lines, work, whole``: phrases of enough lines, and whether they do not always follow the same word.
 
     Where one word comes before every occurrence, it does so for all longer phrases with this beginning too,
     so none of them is whole.
@@ -54,7 +91,8 @@ def _summary(found: DataFrame, min_lines: int) -> DataFrame:
         F.count_if(F.col("before").isNull()).alias("first"))
     whole = by_line.groupBy("phrase").agg(F.sum("lines").alias("lines"), F.sum("size").alias("work"), F.min("low").alias("low"),
                                           F.max("high").alias("high"), F.sum("first").alias("first"))
-    return whole.where((F.col("lines") >= min_lines) & ((F.col("first") > 0) | (F.col("low") != F.col("high")))).select("phrase", "lines", "work")
+    return whole.where(F.col("lines") >= min_lines).select(
+        "phrase", "lines", "work", ((F.col("first") > 0) | (F.col("low") != F.col("high"))).alias("whole"))
 
 
 def _unextended(found: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -64,15 +102,14 @@ def _unextended(found: DataFrame, phrases: DataFrame) -> DataFrame:
         F.struct(F.lit("after").alias("side"), F.col("after").alias("unit"))))
     longer = (found.join(phrases.select("phrase"), "phrase").select("phrase", "line", "lines", sides.alias("next")).where("next.unit is not null").distinct()
               .groupBy("phrase", "next").agg(F.sum("lines").alias("kept")).groupBy("phrase").agg(F.max("kept").alias("kept")))
-    return (phrases.join(longer, "phrase", "left").where("kept is null or kept < lines")
-            .select("phrase", F.size(F.split("phrase", " ")).alias("words"), "lines"))
+    return _listed(phrases.join(longer, "phrase", "left").where("kept is null or kept < lines"))
 
 
 def grow_phrases(lines: list[int], units: list[list[str]], start: str, length: int, min_lines: int) -> Iterator[tuple[str, int, int]]:
-    """Every whole phrase that begins with ``start``, a phrase of ``length`` units, as text, words and lines."""
-    head, _, rest = start.partition(" ")
+    """Every whole phrase that begins with ``start``, a phrase of ``length`` units with a line each, as text, words and lines."""
+    head, *rest = start.split("\n")
     found = [(i, at) for i, line in enumerate(units) for at in range(len(line) - length + 1)
-             if line[at].rpartition(" ")[2] == head and " ".join(line[at + 1:at + length]) == rest]
+             if line[at].rpartition(" ")[2] == head and line[at + 1:at + length] == rest]
     open_groups = [(found, length)]
     while open_groups:
         found, size = open_groups.pop()
@@ -103,27 +140,31 @@ def recurring_phrases(tokens: DataFrame, stop_words: DataFrame, min_lines: int =
     A phrase that is part of a longer one with equally many lines is left out. Stop words count inside a phrase,
     not at its ends. Equal lines are folded first.
 
-    Phrases start as pairs of words and are extended by a word at a time on the cluster. From ``GROWN_FROM`` units on
-    few are left. The lines of such a phrase are handed to one task, which grows it to any length, if they have
-    ``task_units`` words or fewer. A more common phrase is extended on, which splits its lines into smaller
-    groups, until each fits a task.
+    Phrases of fewer than ``GROWN_FROM`` units are counted on the cluster. Few are left from there on. The lines of
+    such a phrase are handed to one task, which grows it to any length, if they have ``task_units`` words or fewer.
+    A more common phrase is extended by a word at a time on the cluster, which splits its lines into smaller groups,
+    until each fits a task.
     """
     lines = materialize(word_units(tokens, stop_words))
-    result, length, found = None, 2, _occurrences(lines, 2)
-    while True:
-        phrases = materialize(_summary(found, min_lines))
-        common = phrases
-        if length >= GROWN_FROM:
-            small = phrases.where(F.col("work") <= task_units).select("phrase")
-            members = found.join(small, "phrase").select("phrase", "line").distinct().join(lines, "line")
-            result = result.union(members.groupBy("phrase").applyInPandas(_grower(length, min_lines), "phrase string, words int, lines bigint"))
-            common = materialize(phrases.where(F.col("work") > task_units))
-            if common.isEmpty():
-                return result
-        whole = _unextended(found, common)
+    counted = [materialize(_common_runs(lines, length, min_lines)) for length in range(2, GROWN_FROM)]
+    length, found = GROWN_FROM, _occurrences(lines, GROWN_FROM, counted[-1])
+    phrases = materialize(_summary(found, min_lines))
+    result = None
+    for i, longer in enumerate([*counted[1:], phrases]):
+        whole = _not_in_longer(counted[i], longer, i + 3)
         result = whole if result is None else result.union(whole)
+    while True:
+        small = phrases.where(F.col("whole") & (F.col("work") <= task_units)).select("phrase")
+        # Stored, so that only as many lines are looked up as such phrases need.
+        members = materialize(found.join(small, "phrase", "left_semi").select("phrase", "line").distinct())
+        result = result.union(members.join(lines, "line").groupBy("phrase").applyInPandas(_grower(length, min_lines), "phrase string, words int, lines bigint"))
+        common = materialize(phrases.where(F.col("whole") & (F.col("work") > task_units)))
+        if common.isEmpty():
+            return result
+        result = result.union(_unextended(found, common))
         length += 1
-        found = _occurrences(lines, length).join(common.select(F.col("phrase").alias("start")), "start", "left_semi")
+        found = _occurrences(lines, length, common)
+        phrases = materialize(_summary(found, min_lines))
 
 
 def _grower(length: int, min_lines: int):
