@@ -94,6 +94,16 @@ def test_missed_connections_by_hand(spark):
     assert_same_rows(found, [("AA", "SFO", "ORD", "JFK", 5, 3)])
 
 
+def test_missed_connections_with_unknown_values(spark):
+    # A flight without a scheduled duration lands at no known time but can still be a second leg; one without an airline or airport is none.
+    rows = [flight(1, "SFO", "ORD", 1, 31, 800, 1400), flight(2, "SFO", "ORD", 1, 31, 800, 1400, sched_time=None),
+            flight(3, "ORD", "JFK", 1, 31, 1500, 1700, sched_time=None), flight(3, "ORD", "JFK", 1, 31, 1500, 1700, sched_time=None),
+            flight(4, "ORD", "JFK", 1, 31, 1500, 1700, elapsed=None, delay=None), flight(5, "ORD", "JFK", 1, 31, 1500, 1700, airline=None),
+            flight(6, None, "JFK", 1, 31, 1500, 1700), flight(7, "ORD", None, 1, 31, 1500, 1700), flight(8, "ORD", "JFK", 1, None, 1500, 1700),
+            flight(9, "ORD", "JFK", 1, 31, None, 1700), flight(10, "ORD", "JFK", 1, 31, 1500, 1700, cancelled=None)]
+    assert_same_rows(missed_connections(spark.createDataFrame(rows, SCHEMA)), [("AA", "SFO", "ORD", "JFK", 3, 0)])
+
+
 def test_departure_report_keeps_null_and_empty_codes(spark, tmp_out):
     rows = [flight(1, "ORD", "JFK", 12, 25, 800, 1000), flight(2, "ORD", "JFK", 12, 25, 1159, 1300, airline=""),
             flight(3, "ORD", "SFO", 12, 25, 900, 1000, airline=None, cancelled=1), flight(3, "ORD", "SFO", 12, 25, 900, 1000, airline=None),

@@ -55,6 +55,16 @@ def test_hub_join_uses_time_buckets(spark, sf001):
     assert "bucket" in text
 
 
+def test_missed_connections_sort_out_copies_once(spark, sf001):
+    # Without adaptive execution the plan shows beforehand which shuffles are read twice.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(flights.missed_connections(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in text and text.count("Scan parquet") == 2  # once in the tree, once in the details
+
+
 def test_word_pairs_are_made_in_more_tasks_for_more_lines(spark):
     tokens = spark.createDataFrame([(1, "fox"), (1, "owl")], "line_no long, word string")
     for lines, tasks in ((60_000, 3), (1_000_000, 41)):

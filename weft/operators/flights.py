missed_connections: sort out repeated flights once for both legs

Symptom: missed_connections shuffled 605 MB for 2.0 million flights, many times what it reads.
Evidence: The plan read the table twice and shuffled whole rows twice to drop copies, once for first and once for second legs, since the two filtered different rows. Two more shuffles counted legs of equal route and times, which left 1,999,888 of 2,000,000 rows.
Fix: Both legs come from one set of flights with the same filters, so Spark scans it and shuffles it once. Legs meet directly, without being counted first.
Effect: at 1 GB of input CPU 952 -> 815 s, shuffle 6.80 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.34 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 671 -> 772 MB; at 6 GB of input CPU 10816 -> 11353 s, shuffle 47.94 -> 32.96 GB, spill 24.82 -> 15.36 GB, read 4.02 -> 2.01 GB, longest task 49 -> 76 s, peak JVM execution memory of a task 1124 -> 1104 MB; with hot keys, at 1 GB of input CPU 964 -> 856 s, shuffle 6.77 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 671 -> 772 MB.

@@ -148,36 +148,33 @@ def missed_connections(flights: DataFrame, min_layover: int = 60, max_layover: i
     Times are minutes since 1970, so connections reach across midnight and month ends; flights without
     a valid date are left out and copies count once. A connection is missed if a leg was cancelled
     or diverted, or if the second leg left before the first landed; unknown times miss nothing.
-    Legs are counted by route and times before they meet, in time buckets as wide as the band.
+    Legs meet in time buckets as wide as the band.
     """
     width = max_layover - min_layover + 1
     date = F.try_make_timestamp_ntz("year", "month", "day", F.lit(0), F.lit(0), F.lit(0)).cast("date")
     clock = hhmm_minutes(F.col("scheduled_departure"))
     shift = normalize_shift(hhmm_minutes(F.col("scheduled_arrival")) - (clock + F.col("scheduled_time")) % MINUTES_PER_DAY)
+    departs = F.unix_date(date) * MINUTES_PER_DAY + clock
+    left = departs + F.col("departure_delay")
+    # Both sides of the join filter the same rows, so copies are sorted out once for both.
     legs = flights.distinct().select(
-        "airline", "origin_airport", "destination_airport", "departure_delay", "elapsed_time", "scheduled_time",
-        (F.unix_date(date) * MINUTES_PER_DAY + clock).alias("departs"), shift.alias("shift"),
-        F.coalesce((F.col("cancelled") == 1) | (F.col("diverted") == 1), F.lit(False)).alias("broken"))
-    left = F.col("departs") + F.col("departure_delay")
-    route = ["airline", "origin_airport", "destination_airport", "broken"]
-    first = (legs.select(*route, (F.col("departs") + F.col("scheduled_time") + F.col("shift")).alias("arrives"),
-                         (left + F.col("elapsed_time") + F.col("shift")).alias("landed"))
-             .where("arrives is not null").groupBy(*route, "arrives", "landed").agg(F.count(F.lit(1)).alias("n")))
-    second = (legs.select(*route, "departs", left.alias("left")).where("departs is not null")
-              .groupBy(*route, "departs", "left").agg(F.count(F.lit(1)).alias("n")))
+        "airline", "origin_airport", "destination_airport", departs.alias("departs"), (departs + F.col("scheduled_time") + shift).alias("arrives"),
+        left.alias("left"), (left + F.col("elapsed_time") + shift).alias("landed"), F.floor(departs / width).alias("bucket"),
+        F.coalesce((F.col("cancelled") == 1) | (F.col("diverted") == 1), F.lit(False)).alias("broken")
+    ).where("airline is not null and origin_airport is not null and destination_airport is not null and departs is not null and bucket is not null")
     low = F.floor((F.col("arrives") + min_layover) / width)
-    a = first.withColumn("bucket", F.explode(F.array(low, low + 1))).alias("a")
-    b = second.withColumn("bucket", F.floor(F.col("departs") / width)).alias("b")
+    # An unknown arrival has no bucket, so it meets nothing whatever stands for it.
+    a = legs.withColumn("bucket", F.explode(F.array(low, low + 1))).withColumn("arrives", F.coalesce("arrives", F.lit(0))).alias("a")
+    b = legs.alias("b")
     met = a.join(b, (F.col("a.airline") == F.col("b.airline")) & (F.col("a.destination_airport") == F.col("b.origin_airport"))
                  & (F.col("a.bucket") == F.col("b.bucket"))
-                 & (F.col("departs") - F.col("arrives")).between(min_layover, max_layover)
+                 & (F.col("b.departs") - F.col("a.arrives")).between(min_layover, max_layover)
                  & (F.col("a.origin_airport") != F.col("b.destination_airport")))
-    pairs = F.col("a.n") * F.col("b.n")
-    missed = F.col("a.broken") | F.col("b.broken") | F.coalesce(F.col("left") < F.col("landed"), F.lit(False))
+    missed = F.col("a.broken") | F.col("b.broken") | F.coalesce(F.col("b.left") < F.col("a.landed"), F.lit(False))
     return met.groupBy(F.col("a.airline").alias("airline"), F.col("a.origin_airport").alias("origin_airport"),
                        F.col("a.destination_airport").alias("stopover_airport"),
                        F.col("b.destination_airport").alias("destination_airport")).agg(
-        F.sum(pairs).alias("planned"), F.sum(F.when(missed, pairs).otherwise(0)).alias("missed"))
+        F.count(F.lit(1)).alias("planned"), F.count_if(missed).alias("missed"))
 
 
 def scheduled_hour() -> Column:
