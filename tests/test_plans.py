@@ -5,7 +5,7 @@ import re
 import pytest
 
 from weft.operators.phrases import _common_runs, word_units
-from weft.operators.words import word_pairs
+from weft.operators.words import word_pairs, word_weights
 from weft.plans import flights, heroes, links, ngrams, routes, titles
 
 
@@ -55,13 +55,26 @@ def test_hub_join_uses_time_buckets(spark, sf001):
     assert "bucket" in text
 
 
-def test_missed_connections_sort_out_copies_once(spark, sf001):
-    # Without adaptive execution the plan shows beforehand which shuffles are read twice.
+@pytest.fixture()
+def fixed_plans(spark):
+    """Without adaptive execution, a plan shows beforehand which shuffles are read twice."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        text = plan(flights.missed_connections(spark, sf001))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_search_index_splits_titles_once(spark, sf001, tmp_out, monkeypatch, fixed_plans):
+    made = []
+    monkeypatch.setattr(titles, "word_weights", lambda *given: made.append(word_weights(*given)) or made[0])
+    titles.title_search_index(spark, sf001, tmp_out)
+    text = plan(made[0])
+    assert len(re.findall(r"(?m)^\(\d+\) Generate", text)) == 1
+    # Titles are read for their numbers, their words and their count, and there is the stop list.
+    assert len(re.findall(r"(?m)^\(\d+\) Scan text", text)) == 4 and "Subquery" in text
+
+
+def test_missed_connections_sort_out_copies_once(spark, sf001, fixed_plans):
+    text = plan(flights.missed_connections(spark, sf001))
     assert "ReusedExchange" in text and text.count("Scan parquet") == 2  # once in the tree, once in the details
 
 

@@ -134,6 +134,12 @@ def test_heavy_hitters_on_skewed_tokens(spark):
     assert set(got) == {"hot"} and abs(got["hot"] - 3000) <= 0.0005 * 9000
 
 
+def test_index_of_titles_without_words(spark, tmp_out):
+    spark.createDataFrame([(0, ""), (1, None), (2, "the")], "line_no bigint, text string").write.parquet(f"{tmp_out}/titles.parquet")
+    spark.createDataFrame([("the",), (None,)], "word string").write.parquet(f"{tmp_out}/stop_words.parquet")
+    assert titles.title_search_index(spark, tmp_out).isEmpty()
+
+
 def test_index_and_pairs_by_hand(spark, tmp_out):
     # Made-up titles: a carriage return stays in its line, empty and repeated lines count.
     texts = ["Red fox\rred", "", "fox the owl", "fox the owl", "fox"]

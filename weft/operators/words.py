title_search_index: split titles into words once and number them once

Symptom: title_search_index read its text of 1.7 million titles five times and split it into words twice.
Evidence: Counting the lines of each word left out a column, so Spark did not see that it could use the same grouping and ran the split and the shuffle again. Counting all lines was a query of its own, which numbered them again.
Fix: The count per word reads the same columns as the index, so both use one shuffle. The number of lines is counted within the query and shares the numbering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1013 -> 832 s, shuffle 3.39 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.51 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5432 -> 4069 s, shuffle 16.34 -> 12.99 GB, spill 3.99 -> 1.96 GB, read 21.39 -> 15.07 GB, longest task 66 -> 62 s, peak JVM execution memory of a task 906 -> 1208 MB; with hot keys, at 1 GB of input CPU 1069 -> 816 s, shuffle 3.39 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.51 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -77,13 +77,14 @@ def count_statistics(values: DataFrame, col: str = "count", center: str = "exact
     return wide.unpivot([], list(STATISTICS), "statistic", "value")
 
 
-def word_weights(tokens: DataFrame, lines: int) -> DataFrame:
+def word_weights(tokens: DataFrame, lines: int | Column) -> DataFrame:
     """``word, line_no, occurrences, weight``: how strongly each of ``lines`` lines holds each word.
 
     The weight is occurrences * ln(lines / lines with the word), so a word found everywhere weighs 0.
     """
     held = tokens.groupBy("word", "line_no").agg(F.count(F.lit(1)).alias("occurrences"))
-    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("_lines"))
+    # A count of rows would not read the occurrences, and Spark would split and group all lines once more for it.
+    spread = held.groupBy("word").agg(F.count_if(F.col("occurrences") > 0).alias("_lines"))
     weight = F.col("occurrences") * F.log(F.lit(lines) / F.col("_lines"))
     return held.join(spread, "word").select("word", "line_no", "occurrences", weight.alias("weight"))
 

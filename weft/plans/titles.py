@@ -102,7 +102,9 @@ def title_search_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     _stop_words(spark, data_dir).write.text(f"{base}/stop_words")
     lines = read_lines(spark, f"{base}/titles", numbered=True, line_sep="\n")
     stop_words = read_value_list(spark, f"{base}/stop_words", line_sep="\n").withColumnRenamed("value", "word")
-    index = word_weights(drop_stop_words(tokenize(lines), stop_words), lines.count())
+    # Counting the numbers within the query lets both uses of the lines share one pass that numbers them.
+    total = lines.agg(F.count("line_no")).scalar()
+    index = word_weights(drop_stop_words(tokenize(lines), stop_words), total)
     index.repartitionByRange("word", "line_no").sortWithinPartitions("word", "line_no").write.parquet(f"{base}/index")
     return spark.read.parquet(f"{base}/index")
 
